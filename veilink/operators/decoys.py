@@ -48,10 +48,14 @@ def new_seed() -> str:
     return secrets.token_hex(16)
 
 
-def decoy_code(seed: str, column: str, row: Column) -> Column:
-    """Code for decoy row ``row`` in ``column``: a letter A-Y and three digits 0-5."""
+def decoy_code(seed, column: str, row: Column) -> Column:
+    """Code for decoy row ``row`` in ``column``: a letter A-Y and three digits 0-5.
+
+    ``seed`` is a string or a string column (one seed per group of decoys).
+    """
+    seed = seed if isinstance(seed, Column) else F.lit(seed)
     h = F.conv(
-        F.substring(F.sha2(F.concat_ws("|", F.lit(seed), F.lit(column), row.cast("string")), 256), 1, 8),
+        F.substring(F.sha2(F.concat_ws("|", seed, F.lit(column), row.cast("string")), 256), 1, 8),
         16,
         10,
     ).cast("bigint")

@@ -54,8 +54,9 @@ def agreeing_rows(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
     on = list(on)
     if not on:
         raise ValueError("agreeing_rows needs at least one attribute to compare")
-    right = b.select(*[qcol(c) for c in on]).dropna()
-    return a.join(right, on=on, how="left_semi")
+    right = b.select(*[qcol(c).alias(f"_k{i}") for i, c in enumerate(on)]).dropna()
+    cond = [a[c] == right[f"_k{i}"] for i, c in enumerate(on)]
+    return a.join(right, cond, "left_semi")
 
 
 def real_link_ids(links: DataFrame, link_id: str) -> DataFrame:
