@@ -76,3 +76,33 @@ def code_of_folded(f) -> Column:
 def phonetic_code(c) -> Column:
     """Phonetic code of a string column (null stays null, '' stays '')."""
     return code_of_folded(fold_accents(c))
+
+
+def phonetic_code_sql(x: str) -> str:
+    """The same phonetic code as a DuckDB SQL expression over the SQL expression ``x``.
+
+    DuckDB has no Soundex, so the code is spelled out: fold accents; replace
+    the first character by 0 unless it is an ASCII letter other than H or W;
+    in the rest delete H and W and turn every non-letter into 0; map letters
+    to digits (vowels and Y to 0); collapse runs of each digit; drop the first
+    character and all zeros; pad to three digits; put the first character in
+    front, upper-cased if it is an ASCII letter.
+    """
+    f = f"translate(regexp_replace({x}, '([{ACCENTED}])', '\\1{FOLD_SEPARATOR}', 'g'), '{ACCENTED}', '{ACCENT_BASE}')"
+    first = f"substr({f}, 1, 1)"
+    rest = f"substr({f}, 2)"
+    s = (
+        f"(CASE WHEN regexp_matches({first}, '^[A-GI-VX-Za-gi-vx-z]$') THEN {first} ELSE '0' END"
+        f" || regexp_replace(regexp_replace({rest}, '[HWhw]', '', 'g'), '[^A-Za-z]', '0', 'g'))"
+    )
+    s = f"translate(upper({s}), 'AEIOUYBFPVCGJKQSXZDTLMNR', '000000111122222222334556')"
+    for d in "123456":
+        s = f"regexp_replace({s}, '{d}+', '{d}', 'g')"
+    digits = f"substr(replace(substr({s}, 2), '0', '') || '000', 1, 3)"
+    shown = f"(CASE WHEN regexp_matches({first}, '^[a-z]$') THEN upper({first}) ELSE {first} END)"
+    return f"(CASE WHEN {x} IS NULL THEN NULL WHEN {x} = '' THEN '' ELSE {shown} || {digits} END)"
+
+
+def attribute_digest_sql(x: str) -> str:
+    """DuckDB expression for the digest of the phonetic code of ``x``."""
+    return f"sha256({phonetic_code_sql(x)})"

@@ -45,3 +45,18 @@ def check_columns(df: DataFrame, names) -> None:
     missing = [n for n in names if n not in df.columns]
     if missing:
         raise ValueError(f"unknown column(s): {missing}; table has {df.columns}")
+
+
+def table_schema(spark: SparkSession, name: str):
+    """Schema of a received table, for reading it as a stream (files may not exist yet)."""
+    from pyspark.sql import types as T
+
+    s, ts, ln, i = T.StringType(), T.TimestampType(), T.LongType(), T.IntegerType()
+    fields = {
+        "link_results": [("batch_id", ln), ("project_name", s), ("ncid", s), ("partner_ncid", s), ("received_at", ts)],
+        "encoded_inbox": [("submission_id", ln), ("owner_code", s), ("ncid", s)]
+        + [(a, s) for a in ATTRIBUTES]
+        + [("received_at", ts)],
+        "upload_lines": [("line_id", ln), ("file_name", s), ("line_no", i), ("line", s), ("uploaded_at", ts)],
+    }[name]
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])

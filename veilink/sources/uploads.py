@@ -97,16 +97,18 @@ def schema_check(lines: DataFrame, standard=STANDARD_HEADER) -> DataFrame:
     )
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def data_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
     """Data lines (line_no > 1), one trailing CR removed, with their file's header.
 
-    Empty lines are dropped. ``well_quoted`` tells whether every quote closes;
-    ``fields`` holds the raw fields of well-quoted lines.
+    Headers come from ``lines`` itself unless ``known_headers`` (file_name,
+    header) is given. Empty lines are dropped. ``well_quoted`` tells whether
+    every quote closes; ``fields`` holds the raw fields of well-quoted lines.
     """
     body = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", strip_carriage_return(F.col("line")).alias("text")
     ).where(F.col("text") != "")
-    parsed = body.join(headers(lines), "file_name", "inner")
+    head = known_headers if known_headers is not None else headers(lines)
+    parsed = body.join(head, "file_name", "inner")
     well = F.col("text").rlike(WELL_QUOTED_LINE)
     return parsed.select(
         "file_name",
@@ -122,13 +124,13 @@ def _by_name(header: Column, values: Column, name: str) -> Column:
     return F.get(values, F.array_position(header, F.lit(name)).cast("int") - 1)
 
 
-def parse_upload_lines(lines: DataFrame) -> DataFrame:
+def parse_upload_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
     """Well-formed data lines as person rows, each field taken by its header name.
 
     ``NCID`` gives ``ncid``; an attribute the header lacks is null. The
     row-number field is discarded. Repeated lines stay repeated.
     """
-    dl = data_lines(lines)
+    dl = data_lines(lines, known_headers)
     ok = dl.where(F.col("well_quoted") & (F.size("fields") == F.size("header")))
     values = ok.select(
         "file_name", "line_no", "header", F.transform("fields", field_value).alias("values")
@@ -148,9 +150,9 @@ def parsed_fields(lines: DataFrame) -> DataFrame:
     return ok.select("file_name", "line_no", "header", F.transform("fields", field_value).alias("values"))
 
 
-def quarantine_upload_lines(lines: DataFrame) -> DataFrame:
+def quarantine_upload_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
     """Non-empty data lines that cannot be parsed, with the reason."""
-    dl = data_lines(lines)
+    dl = data_lines(lines, known_headers)
     bad = dl.where(~F.col("well_quoted") | (F.size("fields") != F.size("header")))
     return bad.select(
         "file_name",
