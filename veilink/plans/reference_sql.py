@@ -287,7 +287,7 @@ FROM n
 
 DIGEST_PROFILE = f"""
 WITH src AS (SELECT owner_code, {ATTRS} FROM encoded_inbox),
-c AS (UNPIVOT INCLUDE NULLS src ON {ATTRS} INTO NAME attribute VALUE v)
+c AS (SELECT * FROM src UNPIVOT INCLUDE NULLS (v FOR attribute IN ({ATTRS})))
 SELECT owner_code, attribute, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS nulls,
   CAST(count(*) FILTER (WHERE {_IS_DIGEST.format(x='v')}) AS BIGINT) AS digests,
@@ -410,7 +410,7 @@ _ALL_COLS = ["ncid", *ATTRIBUTES]
 ATTRIBUTE_COMPLETENESS = f"""
 WITH r AS (SELECT *, {' + '.join(f'CAST({c} IS NULL AS INTEGER)' for c in _ALL_COLS)} AS row_nulls FROM people_a),
 src AS (SELECT row_nulls, {', '.join(_ALL_COLS)} FROM r),
-c AS (UNPIVOT INCLUDE NULLS src ON {', '.join(_ALL_COLS)} INTO NAME column_name VALUE v)
+c AS (SELECT * FROM src UNPIVOT INCLUDE NULLS (v FOR column_name IN ({', '.join(_ALL_COLS)})))
 SELECT column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS nulls,
   CAST(count(*) FILTER (WHERE v = '') AS BIGINT) AS empty,
   CAST(count(*) FILTER (WHERE v <> '' AND (starts_with(v, ' ') OR suffix(v, ' '))) AS BIGINT) AS padded,
