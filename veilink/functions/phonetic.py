@@ -47,6 +47,14 @@ def _accent_fold_table() -> tuple[str, str]:
 
 ACCENTED, ACCENT_BASE = _accent_fold_table()
 
+# The fold letters as a Java character class: the block U+00C0-U+017F minus
+# the letters that do not fold. A range test is far cheaper per character
+# than a list of 161 single characters.
+_NOT_FOLDED = "".join(chr(cp) for cp in range(0xC0, 0x180) if chr(cp) not in ACCENTED)
+FOLD_CLASS = f"[\\u00C0-\\u017F&&[^{_NOT_FOLDED}]]"
+# Values without any letter of the block skip the replacement entirely.
+FOLD_BLOCK = "[\\u00C0-\\u017F]"
+
 # Separator written after a folded letter.
 FOLD_SEPARATOR = "-"
 
@@ -57,7 +65,8 @@ def _col(c) -> Column:
 
 def fold_accents(c) -> Column:
     """Replace each foldable accented letter by its base letter and a separator."""
-    marked = F.regexp_replace(_col(c), f"([{ACCENTED}])", "$1" + FOLD_SEPARATOR)
+    c = _col(c)
+    marked = F.when(c.rlike(FOLD_BLOCK), F.regexp_replace(c, f"({FOLD_CLASS})", "$1" + FOLD_SEPARATOR)).otherwise(c)
     return F.translate(marked, ACCENTED, ACCENT_BASE)
 
 

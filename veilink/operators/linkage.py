@@ -9,6 +9,7 @@ column of an encoded table that is not made of digests.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,24 @@ from veilink.operators.columns import qcol
 from veilink.schema import DECOY_MARKER
 
 
+def join_keys(df: DataFrame, columns: Sequence[str], side: int, compact: bool = False) -> list:
+    """Non-nullable join keys for ``columns`` that still never match a missing value.
+
+    A row with any missing key gets the tag ``side`` (1 for the left input,
+    2 for the right) in ``_null``, complete rows get 0, so incomplete rows
+    match nothing on the other side; each key is coalesced to a constant.
+    Keys that cannot be null keep Catalyst from inferring not-null filters
+    that it would push below the projection, where they would recompute the
+    whole encoding a second time.
+    """
+    raw = [F.unhex(qcol(c)) if compact else qcol(c) for c in columns]
+    empty = F.lit(bytearray()) if compact else F.lit("")
+    any_null = reduce(lambda x, y: x | y, [k.isNull() for k in raw])
+    return [F.when(any_null, F.lit(side)).otherwise(F.lit(0)).alias("_null")] + [
+        F.coalesce(k, empty).alias(f"_k{i}") for i, k in enumerate(raw)
+    ]
+
+
 def link(
     a: DataFrame,
     b: DataFrame,
@@ -38,10 +57,9 @@ def link(
     on = list(on)
     if not on:
         raise ValueError("link needs at least one attribute to compare")
-    key = (lambda c: F.unhex(qcol(c))) if compact else qcol
-    left = a.select(qcol(id_a).alias(names[0]), *[key(c).alias(f"_k{i}") for i, c in enumerate(on)])
-    right = b.select(qcol(id_b).alias(names[1]), *[key(c).alias(f"_k{i}") for i, c in enumerate(on)])
-    keys = [f"_k{i}" for i in range(len(on))]
+    left = a.select(qcol(id_a).alias(names[0]), *join_keys(a, on, 1, compact))
+    right = b.select(qcol(id_b).alias(names[1]), *join_keys(b, on, 2, compact))
+    keys = ["_null"] + [f"_k{i}" for i in range(len(on))]
     return left.join(right, on=keys, how="inner").select(*names).distinct()
 
 
@@ -54,9 +72,11 @@ def agreeing_rows(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
     on = list(on)
     if not on:
         raise ValueError("agreeing_rows needs at least one attribute to compare")
-    right = b.select(*[qcol(c).alias(f"_k{i}") for i, c in enumerate(on)]).dropna()
-    cond = [a[c] == right[f"_k{i}"] for i, c in enumerate(on)]
-    return a.join(right, cond, "left_semi")
+    left = a.select("*", *join_keys(a, on, 1))
+    right = b.select(*join_keys(b, on, 2)).distinct()
+    keys = ["_null"] + [f"_k{i}" for i in range(len(on))]
+    cond = [left[k] == right[k] for k in keys]
+    return left.join(right, cond, "left_semi").select(*[left[c] for c in a.columns])
 
 
 def real_link_ids(links: DataFrame, link_id: str) -> DataFrame:

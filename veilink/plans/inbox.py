@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from veilink.functions.digest import is_digest, is_upper_hex
 from veilink.operators.columns import int_div
+from veilink.operators.linkage import join_keys
 from veilink.plans.common import encoded_clean, is_real_id, long_cells, register
 from veilink.schema import ATTRIBUTES, DECOY_MARKER, ID_COLUMN, read_table
 
@@ -105,9 +106,10 @@ def partner_rows(inbox: DataFrame) -> DataFrame:
 
 def inbox_links(encoded_a: DataFrame, partners: DataFrame) -> DataFrame:
     """Distinct (owner_code, ncid_a, partner_ncid) agreeing in all six digests, compared as text."""
-    a = encoded_a.select(F.col(ID_COLUMN).alias("ncid_a"), *ATTRIBUTES)
-    p = partners.select("owner_code", F.col(ID_COLUMN).alias("partner_ncid"), *ATTRIBUTES).dropna(subset=ATTRIBUTES)
-    return a.join(p, ATTRIBUTES, "inner").select("owner_code", "ncid_a", "partner_ncid").distinct()
+    a = encoded_a.select(F.col(ID_COLUMN).alias("ncid_a"), *join_keys(encoded_a, ATTRIBUTES, 1))
+    p = partners.select("owner_code", F.col(ID_COLUMN).alias("partner_ncid"), *join_keys(partners, ATTRIBUTES, 2))
+    keys = ["_null"] + [f"_k{i}" for i in range(len(ATTRIBUTES))]
+    return a.join(p, keys, "inner").select("owner_code", "ncid_a", "partner_ncid").distinct()
 
 
 def inbox_link_to_register(spark: SparkSession, folder: str) -> DataFrame:
