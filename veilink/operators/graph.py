@@ -25,10 +25,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     (strings compare by their UTF-8 bytes). Raises ``RuntimeError`` if the
     labels have not settled after ``max_rounds`` rounds.
     """
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-    e = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).where(F.col("u") != F.col("v"))
+    # The input is read once: its plan may be costly, and both the edge list
+    # and the node list derive from it.
+    given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct().checkpoint(eager=True)
+    e = given.union(given.select(F.col("v").alias("u"), F.col("u").alias("v"))).where(F.col("u") != F.col("v"))
     e = e.distinct().checkpoint(eager=True)
-    nodes = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
+    nodes = given.select(F.col("u").alias("node")).union(given.select(F.col("v").alias("node"))).distinct()
     first = e.groupBy("u").agg(F.min("v").alias("m"))
     labels = (
         nodes.join(first, nodes["node"] == first["u"], "left")
@@ -42,21 +44,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .agg(F.min("lu").alias("cand"))
         )
         spread = labels.join(proposals, labels["node"] == proposals["v"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")
+            "node",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
         )
         parent = spread.select(F.col("node").alias("p"), F.col("label").alias("pl"))
+        # The old label rides along, so the change test is a scan of the
+        # checkpointed round, not another join.
         jumped = (
             spread.join(parent, spread["label"] == parent["p"], "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
+            .select("node", "old", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")

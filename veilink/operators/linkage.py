@@ -113,6 +113,7 @@ def resolve(
     link_id: str | None = None,
     how: str = "semi",
     keep_id: bool = True,
+    complete: bool = False,
 ) -> DataFrame:
     """Release the owner's encoded rows that the links name, never its decoys.
 
@@ -121,13 +122,18 @@ def resolve(
     original left join: every encoded row appears once per matching link row,
     or once if there is none, which releases unmatched rows too. Decoy rows of
     the owner are removed either way, and ``keep_id=False`` drops the id column.
+    Rows with a missing value are dropped first; pass ``complete=True`` when
+    the table comes from ``encode`` and has none, which spares Catalyst a
+    not-null filter it would push below (and so repeat) the encoding.
     """
     own = [c for c in encoded.columns if c != "_c0"]
     if id_col is None:
         id_col = detect_id_column(encoded, own)
     link_id = link_id or id_col
-    rows = encoded.select(*[qcol(c) for c in own]).dropna(how="any")
-    rows = rows.where(qcol(id_col) != F.lit(DECOY_MARKER))
+    rows = encoded.select(*[qcol(c) for c in own])
+    if not complete:
+        rows = rows.dropna(how="any")
+    rows = rows.where(qcol(id_col).isNotNull() & (qcol(id_col) != F.lit(DECOY_MARKER)))
     if how == "semi":
         ids = real_link_ids(links, link_id)
         out = rows.join(ids, qcol(id_col) == F.col("_link_id"), "left_semi")

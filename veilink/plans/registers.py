@@ -12,6 +12,7 @@ from veilink.operators.decoys import decoy_budget as budget_expr
 from veilink.operators.decoys import decoy_count, decoy_table as make_decoys, mixing_sort as sort_mixed
 from veilink.operators.encoding import drop_incomplete, encode_attributes as encode_cells, select_attributes as choose
 from veilink.operators.graph import connected_components
+from veilink.operators.linkage import join_keys
 from veilink.operators.ordering import with_positions
 from veilink.plans.common import coded_clean, encoded_clean, long_cells, register, value_counts
 from veilink.plans.pipelines import encode
@@ -182,8 +183,10 @@ def register_dedup_clusters(spark: SparkSession, folder: str) -> DataFrame:
     complete = people.dropna(subset=ATTRIBUTES).select(ROW_NUMBER_COLUMN, *ATTRIBUTES)
     folded = complete.select(ROW_NUMBER_COLUMN, *[fold_accents(qcol(c)).alias(c) for c in ATTRIBUTES])
     coded = folded.select(ROW_NUMBER_COLUMN, *[code_of_folded(qcol(c)).alias(c) for c in ATTRIBUTES])
-    attr_roots = coded.groupBy(*ATTRIBUTES).agg(F.min(ROW_NUMBER_COLUMN).alias("root"))
-    attr_edges = coded.join(attr_roots, ATTRIBUTES).select(F.col(ROW_NUMBER_COLUMN).alias("src"), F.col("root").alias("dst"))
+    keyed = coded.select(ROW_NUMBER_COLUMN, *join_keys(coded, ATTRIBUTES, 1))
+    keys = ["_null"] + [f"_k{i}" for i in range(len(ATTRIBUTES))]
+    attr_roots = keyed.groupBy(*keys).agg(F.min(ROW_NUMBER_COLUMN).alias("root"))
+    attr_edges = keyed.join(attr_roots, keys).select(F.col(ROW_NUMBER_COLUMN).alias("src"), F.col("root").alias("dst"))
     edges = id_edges.unionByName(attr_edges).where(F.col("src") != F.col("dst"))
     components = connected_components(edges, "src", "dst")
     return (

@@ -29,7 +29,9 @@ def project_links(links: DataFrame, project: str) -> DataFrame:
 def resolve_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Owner A's encoded clean rows linked in project 'Harbor Study', as one CSV release."""
     encoded = encoded_clean(register(spark, folder, "people_a"))
-    released = resolve(encoded, project_links(_links(spark, folder), PROJECT), ID_COLUMN, ID_COLUMN, how="semi")
+    released = resolve(
+        encoded, project_links(_links(spark, folder), PROJECT), ID_COLUMN, ID_COLUMN, how="semi", complete=True
+    )
     path = write_single_csv(released, f"{run_folder(spark, 'matched')}/{PROJECT.lower()}", [ID_COLUMN, *ATTRIBUTES])
     return read_csv(spark, path, [ID_COLUMN, *ATTRIBUTES])
 
@@ -38,7 +40,7 @@ def resolve_left_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """The original resolve: left join to every project link row, decoys removed, id dropped."""
     encoded = encoded_clean(register(spark, folder, "people_a"))
     links = project_links(_links(spark, folder), PROJECT)
-    return resolve(encoded, links, ID_COLUMN, ID_COLUMN, how="left", keep_id=False)
+    return resolve(encoded, links, ID_COLUMN, ID_COLUMN, how="left", keep_id=False, complete=True)
 
 
 def released_per_project(encoded: DataFrame, links: DataFrame) -> DataFrame:
