@@ -39,9 +39,14 @@ def latest_submission_per_owner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_id_column(spark: SparkSession, folder: str) -> DataFrame:
-    """Per submission: how many columns are not all digests, and the id column if just one."""
+    """Per submission: how many columns are not all digests, and the id column if just one.
+
+    A submission should come from one partner; if its rows name several,
+    the smallest owner code is reported, as in the other per-submission jobs.
+    """
     cols = [ID_COLUMN, *ATTRIBUTES]
-    flags = _inbox(spark, folder).groupBy("submission_id", "owner_code").agg(
+    flags = _inbox(spark, folder).groupBy("submission_id").agg(
+        F.min("owner_code").alias("owner_code"),
         *[F.bool_and(F.coalesce(is_digest(F.col(c)), F.lit(True))).alias(f"d{i}") for i, c in enumerate(cols)]
     )
     candidates = sum((F.when(~F.col(f"d{i}"), 1).otherwise(0) for i in range(len(cols))), F.lit(0))
@@ -86,7 +91,8 @@ def submission_validation(spark: SparkSession, folder: str) -> DataFrame:
     arrival = distinct_rows.groupBy("submission_id").agg(F.min("received_at").alias("arrival"))
     rows = distinct_rows.join(arrival, "submission_id")
     late = F.col("received_at") > F.col("arrival") + F.expr(LATE_AFTER)
-    out = rows.groupBy("submission_id", "owner_code", "arrival").agg(
+    out = rows.groupBy("submission_id", "arrival").agg(
+        F.min("owner_code").alias("owner_code"),
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
         F.coalesce(F.sum(F.when(F.col(ID_COLUMN).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_ids"),
@@ -172,16 +178,18 @@ def decoy_detectability(spark: SparkSession, folder: str) -> DataFrame:
     """Per submission: rows, marker rows, and impossible reversed codes in marker and other rows."""
     inbox = _inbox(spark, folder)
     keyed = inbox.withColumn("_marker", F.coalesce(F.col(ID_COLUMN) == F.lit(DECOY_MARKER), F.lit(False)))
-    totals = keyed.groupBy("submission_id", "owner_code").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_marker")).alias("marker_rows")
+    totals = keyed.groupBy("submission_id").agg(
+        F.min("owner_code").alias("owner_code"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_marker")).alias("marker_rows"),
     )
-    rev = _reversed_cells(spark, keyed, ["submission_id", "owner_code", "_marker"])
+    rev = _reversed_cells(spark, keyed, ["submission_id", "_marker"])
     bad = F.coalesce(impossible_code(F.col("code")), F.lit(False))
-    cells = rev.groupBy("submission_id", "owner_code").agg(
+    cells = rev.groupBy("submission_id").agg(
         F.count_if(bad & F.col("_marker")).alias("marker_impossible"),
         F.count_if(bad & ~F.col("_marker")).alias("other_impossible"),
     )
-    return totals.join(cells, ["submission_id", "owner_code"], "left").select(
+    return totals.join(cells, ["submission_id"], "left").select(
         "submission_id", "owner_code",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "marker_rows", "marker_impossible", "other_impossible")],
     )

@@ -276,9 +276,9 @@ _IS_DIGEST = "regexp_full_match({x}, '[0-9a-f]{{64}}')"
 _ID_COLS = ["ncid", *ATTRIBUTES]
 
 DETECT_ID_COLUMN = f"""
-WITH f AS (SELECT submission_id, owner_code,
+WITH f AS (SELECT submission_id, min(owner_code) AS owner_code,
   {', '.join(f"bool_and(coalesce({_IS_DIGEST.format(x=c)}, true)) AS d_{c}" for c in _ID_COLS)}
-  FROM encoded_inbox GROUP BY submission_id, owner_code),
+  FROM encoded_inbox GROUP BY submission_id),
 n AS (SELECT *, {' + '.join(f'CAST(NOT d_{c} AS INTEGER)' for c in _ID_COLS)} AS candidates FROM f)
 SELECT submission_id, owner_code, CAST(candidates AS INTEGER) AS candidates,
   CASE WHEN candidates = 1 THEN coalesce({', '.join(f"CASE WHEN NOT d_{c} THEN '{c}' END" for c in _ID_COLS)}) END AS id_column
@@ -301,11 +301,11 @@ _BAD_ROW = " OR ".join(f"{a} IS NULL OR NOT {_IS_DIGEST.format(x=a)}" for a in A
 
 SUBMISSION_VALIDATION = f"""
 WITH a AS (SELECT submission_id, min(received_at) AS arrival FROM encoded_inbox GROUP BY submission_id),
-s AS (SELECT i.submission_id, i.owner_code, a.arrival, count(*) AS rows,
+s AS (SELECT i.submission_id, min(i.owner_code) AS owner_code, a.arrival, count(*) AS rows,
    count(*) FILTER (WHERE i.ncid IS NULL) AS null_ids,
    count(*) FILTER (WHERE {_BAD_ROW.replace(' ', ' ')}) AS bad_rows,
    count(*) FILTER (WHERE i.received_at > a.arrival + INTERVAL 24 HOURS) AS late_rows
-   FROM encoded_inbox i JOIN a USING (submission_id) GROUP BY ALL),
+   FROM encoded_inbox i JOIN a USING (submission_id) GROUP BY i.submission_id, a.arrival),
 d AS (SELECT submission_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM encoded_inbox) GROUP BY submission_id)
 SELECT submission_id, owner_code, CAST(rows AS BIGINT) AS rows, CAST(distinct_rows AS BIGINT) AS distinct_rows,
   CAST(null_ids AS BIGINT) AS null_ids, CAST(bad_rows AS BIGINT) AS bad_rows, arrival, CAST(late_rows AS BIGINT) AS late_rows,
@@ -394,11 +394,11 @@ r AS (SELECT row_number() OVER () AS rid, * FROM encoded_inbox),
 c AS (UNPIVOT (SELECT rid, {ATTRS} FROM r) ON {ATTRS} INTO NAME attribute VALUE v),
 bad AS (SELECT c.rid, count(*) FILTER (WHERE regexp_matches(substr(dict.code, 2, 3), '0[0-9]*[1-9]')) AS n
         FROM c JOIN dict ON c.v = dict.digest GROUP BY c.rid)
-SELECT submission_id, owner_code, CAST(count(*) AS BIGINT) AS rows,
+SELECT submission_id, min(owner_code) AS owner_code, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE ncid = {MARKER}) AS BIGINT) AS marker_rows,
   CAST(coalesce(sum(bad.n) FILTER (WHERE ncid = {MARKER}), 0) AS BIGINT) AS marker_impossible,
   CAST(coalesce(sum(bad.n) FILTER (WHERE ncid IS NULL OR ncid <> {MARKER}), 0) AS BIGINT) AS other_impossible
-FROM r LEFT JOIN bad USING (rid) GROUP BY submission_id, owner_code
+FROM r LEFT JOIN bad USING (rid) GROUP BY submission_id
 """
 
 DUPLICATE_NCID_REPORT = f"""
