@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from veilink.functions.digest import attribute_digest as digest_of
 from veilink.operators.decoys import decoy_code
+from veilink.operators.encoding import encode_attributes
 from veilink.schema import ATTRIBUTES, DECOY_MARKER, STANDARD_HEADER, read_table
 from veilink.session import run_folder
 from veilink.sources import uploads as up
@@ -138,14 +138,17 @@ def encode_requests(requests: DataFrame, lines: DataFrame, seed: str = REQUEST_S
     value = lambda name: F.get(F.col("values"), F.array_position(F.col("header"), name).cast("int") - 1)
     clean = F.forall(chosen, lambda c: value(c).isNotNull())
     picked = lambda a: F.array_contains(F.col("columns"), F.lit(a)) & (F.col("matching_field") != F.lit(a))
-    real = rows.where(clean).select(
+    # The chosen values are picked first and encoded in projections of their
+    # own, which keeps each generated method small.
+    picked_values = rows.where(clean).select(
         "request_id",
         F.col("line_no").cast("int").alias("line_no"),
         value(F.col("matching_field")).alias("id_value"),
-        *[F.when(picked(a), digest_of(value(F.lit(a)))).alias(a) for a in ATTRIBUTES],
+        *[F.when(picked(a), value(F.lit(a))).alias(a) for a in ATTRIBUTES],
         F.lower(F.col("project_name")).alias("project"),
         "file_name",
     )
+    real = encode_attributes(picked_values, ATTRIBUTES)
     budgets = accepted_budgets(requests, lines).join(accepted, "request_id")
     chunks = budgets.where(F.col("budget") > 0).select(
         "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.call_function("div", F.col("budget") - 1, F.lit(DECOY_CHUNK)))).alias("chunk")
