@@ -48,17 +48,25 @@ def new_seed() -> str:
     return secrets.token_hex(16)
 
 
-def decoy_code(seed, column: str, row: Column) -> Column:
-    """Code for decoy row ``row`` in ``column``: a letter A-Y and three digits 0-5.
+def decoy_draw(seed, column: str, row: Column) -> Column:
+    """The random number behind decoy row ``row`` in ``column`` (32 bits, as bigint).
 
     ``seed`` is a string or a string column (one seed per group of decoys).
     """
     seed = seed if isinstance(seed, Column) else F.lit(seed)
-    h = F.conv(
+    return F.conv(
         F.substring(F.sha2(F.concat_ws("|", seed, F.lit(column), row.cast("string")), 256), 1, 8),
         16,
         10,
     ).cast("bigint")
+
+
+def code_of_draw(h: Column) -> Column:
+    """The decoy code of a draw: a letter A-Y and three digits 0-5.
+
+    ``h`` is used four times; pass a column computed in an earlier projection
+    so the hash behind it is evaluated once per cell.
+    """
     return F.concat(
         F.char(F.lit(65) + h % DECOY_LETTERS),
         (int_div(h, F.lit(DECOY_LETTERS)) % DECOY_DIGITS).cast("string"),
@@ -67,6 +75,11 @@ def decoy_code(seed, column: str, row: Column) -> Column:
     )
 
 
+def decoy_code(seed, column: str, row: Column) -> Column:
+    """Code for decoy row ``row`` in ``column``: a letter A-Y and three digits 0-5."""
+    return code_of_draw(decoy_draw(seed, column, row))
+
+
 def decoy_table(
     spark: SparkSession,
     rows: int,
@@ -81,12 +94,11 @@ def decoy_table(
     phonetic coding), which is how decoys enter an encoded table.
     """
     n = F.col("id")
-    cells = [decoy_code(seed, c, n) for c in attributes]
+    draws = spark.range(int(rows)).select(*[decoy_draw(seed, c, n).alias(c) for c in attributes])
+    cells = [code_of_draw(qcol(c)) for c in attributes]
     if hashed:
         cells = [F.sha2(c, 256) for c in cells]
-    return spark.range(int(rows)).select(
-        F.lit(DECOY_MARKER).alias(id_col), *[cell.alias(c) for cell, c in zip(cells, attributes)]
-    )
+    return draws.select(F.lit(DECOY_MARKER).alias(id_col), *[cell.alias(c) for cell, c in zip(cells, attributes)])
 
 
 def inject_decoys(encoded: DataFrame, decoys: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from veilink.operators.decoys import decoy_code
+from veilink.operators.decoys import code_of_draw, decoy_draw
 from veilink.operators.encoding import encode_attributes
 from veilink.schema import ATTRIBUTES, DECOY_MARKER, STANDARD_HEADER, read_table
 from veilink.session import run_folder
@@ -132,23 +132,32 @@ def encode_requests(requests: DataFrame, lines: DataFrame, seed: str = REQUEST_S
     accepted = request_checks(requests, lines).where(F.col("reason").isNull()).select(
         "request_id", "project_name", "file_name", "matching_field", "columns"
     )
-    fields = up.parsed_fields(lines)
-    rows = accepted.join(fields, "file_name", "inner")
-    chosen = _chosen(F.col("columns"), F.col("matching_field"))
     value = lambda name: F.get(F.col("values"), F.array_position(F.col("header"), name).cast("int") - 1)
+    # Each line of a requested file is encoded once, however many requests
+    # name the file; requests then pick their columns from the encoded line.
+    requested = up.parsed_fields(lines).join(accepted.select("file_name").distinct(), "file_name", "left_semi")
+    encoded_lines = encode_attributes(
+        requested.select(
+            "file_name",
+            F.col("line_no").cast("int").alias("line_no"),
+            "header",
+            "values",
+            *[value(F.lit(a)).alias(a) for a in ATTRIBUTES],
+        ),
+        ATTRIBUTES,
+    )
+    rows = accepted.join(encoded_lines, "file_name", "inner")
+    chosen = _chosen(F.col("columns"), F.col("matching_field"))
     clean = F.forall(chosen, lambda c: value(c).isNotNull())
     picked = lambda a: F.array_contains(F.col("columns"), F.lit(a)) & (F.col("matching_field") != F.lit(a))
-    # The chosen values are picked first and encoded in projections of their
-    # own, which keeps each generated method small.
-    picked_values = rows.where(clean).select(
+    real = rows.where(clean).select(
         "request_id",
-        F.col("line_no").cast("int").alias("line_no"),
+        "line_no",
         value(F.col("matching_field")).alias("id_value"),
-        *[F.when(picked(a), value(F.lit(a))).alias(a) for a in ATTRIBUTES],
+        *[F.when(picked(a), F.col(a)).alias(a) for a in ATTRIBUTES],
         F.lower(F.col("project_name")).alias("project"),
         "file_name",
     )
-    real = encode_attributes(picked_values, ATTRIBUTES)
     budgets = accepted_budgets(requests, lines).join(accepted, "request_id")
     chunks = budgets.where(F.col("budget") > 0).select(
         "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.call_function("div", F.col("budget") - 1, F.lit(DECOY_CHUNK)))).alias("chunk")
@@ -157,11 +166,20 @@ def encode_requests(requests: DataFrame, lines: DataFrame, seed: str = REQUEST_S
     stop = F.least(F.col("budget"), start + DECOY_CHUNK) - 1
     draws = chunks.select("*", F.explode(F.sequence(start, stop)).alias("i"))
     rseed = F.concat_ws("|", F.lit(seed), F.col("request_id").cast("string"))
-    decoys = draws.select(
+    # Draws first, codes in the next projection: each draw is hashed once.
+    drawn = draws.select(
+        "request_id",
+        "columns",
+        "matching_field",
+        "project_name",
+        "file_name",
+        *[F.when(picked(a), decoy_draw(rseed, a, F.col("i"))).alias(a) for a in ATTRIBUTES],
+    )
+    decoys = drawn.select(
         "request_id",
         F.lit(None).cast("int").alias("line_no"),
         F.lit(DECOY_MARKER).alias("id_value"),
-        *[F.when(picked(a), F.sha2(decoy_code(rseed, a, F.col("i")), 256)).alias(a) for a in ATTRIBUTES],
+        *[F.sha2(code_of_draw(F.col(a)), 256).alias(a) for a in ATTRIBUTES],
         F.lower(F.col("project_name")).alias("project"),
         "file_name",
     )
