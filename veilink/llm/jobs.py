@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilink.llm import bpe, secrets, simhash, token_counts
+from veilink.llm import bpe, decontamination, html_text, languages, neighbours, quality, secrets, simhash, token_counts
 from veilink.schema import read_table
 
 TOKEN_LIMIT = 512
+GOOD_SCORE = 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -18,6 +19,31 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def remainder(doc_id: str, parts: int) -> Column:
+    """Part of 0 to ``parts - 1`` to which a document belongs, by the CRC-32 of its id as text."""
+    return F.crc32(F.col(doc_id).cast("string")) % parts
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from labels outside the held-out fifth."""
+    docs, held_out = read_table(spark, folder, "documents"), remainder("doc_id", 5) == 0
+    field = quality.fit_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = docs.select(
+        "doc_id", held_out.alias("held_out"), quality.text_quality(F.col("text"), field)["score"].alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def detect_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from the documents outside the held-out quarter."""
+    docs, held_out = read_table(spark, folder, "documents"), remainder("doc_id", 4) == 2
+    model = languages.fit_languages(docs.where(~held_out))
+    found = docs.select(
+        "doc_id", held_out.alias("held_out"), languages.detect_language(F.col("text"), model).alias("found")
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a model's context."""
     docs = read_table(spark, folder, "documents")
@@ -41,6 +67,24 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    pages = html_text.extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark passage, with the passage and its edits."""
+    return decontamination.find_contamination(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id of its near-duplicate group."""
     groups = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
