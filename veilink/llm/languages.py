@@ -61,6 +61,8 @@ class LanguageModel:
 
 
 def _centred_logs(counts: np.ndarray) -> np.ndarray:
+    if not counts.size:
+        return counts.astype(np.float32)
     smoothed = counts + SMOOTHING
     logs = np.log(smoothed / smoothed.sum(0))
     return (logs - logs.mean(1, keepdims=True)).astype(np.float32)
@@ -96,12 +98,12 @@ def fit_languages(
 ) -> LanguageModel:
     """Fit a model on the rows of ``df`` that have a language and a text.
 
-    Raises ``ValueError`` if there is none.
+    Without such rows the model knows no language, and every text is undetermined.
     """
     known = df.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(F.col(lang)).count().collect()}
     if not sizes:
-        raise ValueError("no row has both a language and a text")
+        return build_model([])
     share = F.coalesce(*[F.when(F.col(lang) == k, F.lit(docs_per_language / n)) for k, n in sizes.items()])
     chosen = known.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < share * 1_000_000)
     words = F.explode(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))).alias("word")
@@ -142,7 +144,7 @@ class LanguageScorer:
         names, best = [], []
         for first, last in zip(starts, starts[1:]):
             own = codes[first:last]
-            if not self._has_word[own].any():
+            if not self._model.languages or not self._has_word[own].any():
                 names.append(UNDETERMINED)
                 best.append(0.0)
                 continue

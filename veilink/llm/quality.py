@@ -168,15 +168,16 @@ def fit_quality(
 ) -> LineField:
     """Fit a field on at most ``max_docs`` labelled documents, chosen by a hash of their ids.
 
-    ``label`` is 1 for good and 0 for bad. Null labels and texts are left out. Raises ``ValueError``
-    if no document remains.
+    ``label`` is 1 for good and 0 for bad. Null labels and texts are left out. If no document
+    remains, every score is 0.5.
     """
     named = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label")).dropna()
     chosen = named.orderBy(F.xxhash64("doc_id"), "label").limit(max_docs)
     found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).dropna()
     rows = found.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "label", "text").limit(max_docs).collect()
     if not rows:
-        raise ValueError("no labelled document has a text")
+        size = line_features([""])[0].shape[1]
+        return LineField(np.zeros(size), np.ones(size), np.zeros(size + 1), np.zeros((2, 2)))
     return fit_lines([r["text"] for r in rows], [r["label"] for r in rows])
 
 
