@@ -17,14 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilink.session import checkpoint_root
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Map each node of ``edges`` to the smallest node of its component.
 
     Returns columns ``node`` and ``component``. Node values must be orderable
-    (strings compare by their UTF-8 bytes). Raises ``RuntimeError`` if the
-    labels have not settled after ``max_rounds`` rounds.
+    (strings compare by their UTF-8 bytes). Labels only
+    ever fall, so the loop ends for every graph.
     """
+    checkpoint_root(edges.sparkSession)
     # The input is read once: its plan may be costly, and both the edge list
     # and the node list derive from it.
     given = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct().checkpoint(eager=True)
@@ -37,7 +40,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         .select("node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("label"))
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
+    while True:
         proposals = (
             e.join(labels.withColumnRenamed("node", "u").withColumnRenamed("label", "lu"), "u")
             .groupBy("v")
@@ -60,4 +63,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         labels = jumped.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

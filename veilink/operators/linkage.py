@@ -57,8 +57,8 @@ def link(
     on = list(on)
     if not on:
         raise ValueError("link needs at least one attribute to compare")
-    left = a.select(qcol(id_a).alias(names[0]), *join_keys(a, on, 1, compact))
-    right = b.select(qcol(id_b).alias(names[1]), *join_keys(b, on, 2, compact))
+    left = a.select(qcol(id_a).alias(names[0]), *join_keys(a, on, 1, compact)).distinct()
+    right = b.select(qcol(id_b).alias(names[1]), *join_keys(b, on, 2, compact)).distinct()
     keys = ["_null"] + [f"_k{i}" for i in range(len(on))]
     return left.join(right, on=keys, how="inner").select(*names).distinct()
 

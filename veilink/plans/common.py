@@ -55,17 +55,30 @@ def value_counts(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataF
     return cells.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def one_row(parts: dict[str, DataFrame]) -> DataFrame:
-    """Combine one-row, one-column frames into a single row, one column per name.
+def one_row(parts: Sequence[DataFrame]) -> DataFrame:
+    """Combine frames of one row each into a single row of exact counts, with all their columns.
 
     The parts are stacked and pivoted by one aggregation, so no join of
     single rows is needed.
     """
-    stacked = None
-    for name, part in parts.items():
-        piece = part.select(F.lit(name).alias("k"), F.col(part.columns[0]).cast("double").alias("v"))
-        stacked = piece if stacked is None else stacked.unionByName(piece)
-    return stacked.agg(*[F.max(F.when(F.col("k") == name, F.col("v"))).alias(name) for name in parts])
+    names = [c for part in parts for c in part.columns]
+    pieces = [
+        part.select(
+            F.inline(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("decimal(38,0)").alias("v")) for c in part.columns]))
+        )
+        for part in parts
+    ]
+    stacked = pieces[0]
+    for piece in pieces[1:]:
+        stacked = stacked.unionByName(piece)
+    return stacked.agg(*[F.max(F.when(F.col("k") == name, F.col("v"))).alias(name) for name in names])
+
+
+def every_attribute(per_attribute: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
+    """One row for each of the six attributes; those without a row get 0 in ``counts`` and null elsewhere."""
+    names = per_attribute.sparkSession.createDataFrame([(a,) for a in ATTRIBUTES], "attribute string")
+    filled = [F.coalesce(F.col(c), F.lit(0)).alias(c) if c in counts else F.col(c) for c in per_attribute.columns]
+    return names.join(per_attribute, "attribute", "left").select(*filled)
 
 
 def lower_project(c: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilink.functions.phonetic import phonetic_code as code_of
-from veilink.plans.common import code_counts, coded_clean, long_cells, one_row, register
+from veilink.plans.common import every_attribute, code_counts, coded_clean, long_cells, register
 from veilink.schema import ATTRIBUTES, ID_COLUMN
 
 # HyperLogLog relative standard deviation for distinct codes (errors stay far below 5%).
@@ -30,9 +30,10 @@ def approx_distinct_codes(spark: SparkSession, folder: str) -> DataFrame:
     """
     cells = long_cells(register(spark, folder, "people_a"), ATTRIBUTES).where(F.col("value").isNotNull())
     coded = cells.select("attribute", code_of(F.col("value")).alias("code"))
-    return coded.groupBy("attribute").agg(
+    estimates = coded.groupBy("attribute").agg(
         F.approx_count_distinct("code", DISTINCT_RSD).cast("double").alias("estimate")
     )
+    return every_attribute(estimates, ["estimate"])
 
 
 def approx_block_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:

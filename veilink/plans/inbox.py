@@ -16,8 +16,6 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 # then three digits 0-6.
 DICTIONARY_FIRST = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 DICTIONARY_DIGITS = 7
-# Ranks compared in the frequency attack (most frequent digests first).
-ATTACK_RANKS = 100
 
 
 def _inbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +25,9 @@ def _inbox(spark: SparkSession, folder: str) -> DataFrame:
 def latest_rows(inbox: DataFrame) -> DataFrame:
     """Distinct rows of each owner's most recent submission (ties to the larger id)."""
     subs = inbox.groupBy("owner_code", "submission_id").agg(F.min("received_at").alias("arrival"))
+    # A submission arrives once, even if its rows name several owners.
+    whole = Window.partitionBy("submission_id")
+    subs = subs.withColumn("arrival", F.min("arrival").over(whole))
     latest = subs.groupBy("owner_code").agg(
         F.max_by("submission_id", F.struct("arrival", "submission_id")).alias("submission_id")
     )
@@ -80,7 +81,7 @@ def digest_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def _bad_row(prefix: str = "") -> F.Column:
     return F.exists(
-        F.array(*[F.col(prefix + a) for a in ATTRIBUTES]), lambda x: x.isNull() | ~x.rlike("^[0-9a-f]{64}$")
+        F.array(*[F.col(prefix + a) for a in ATTRIBUTES]), lambda x: x.isNull() | ~is_digest(x)
     )
 
 
@@ -201,8 +202,8 @@ def frequency_attack_audit(spark: SparkSession, folder: str) -> DataFrame:
     The attacker ranks the digests of each attribute by how often they occur
     in the inbox and pairs rank r with the r-th most frequent value of a
     public name list (here owner A's register, encoded the same way). A guess
-    is right when the paired digests are equal. Only the top ranks are
-    compared, as an attacker would; ties go to the smaller digest.
+    is right when the paired digests are equal. Ties go to the smaller digest.
+    There are at most as many digests per attribute as codes, so ranking them is cheap.
     """
     inbox = _inbox(spark, folder).where(is_real_id(F.col(ID_COLUMN)))
     cells = inbox.select("owner_code", F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("digest")) for a in ATTRIBUTES])).alias("c"))
@@ -213,8 +214,8 @@ def frequency_attack_audit(spark: SparkSession, folder: str) -> DataFrame:
     pub = long_cells(public, ATTRIBUTES, "attribute", "digest").groupBy("attribute", "digest").agg(F.count(F.lit(1)).alias("pn"))
     rank_r = Window.partitionBy("owner_code", "attribute").orderBy(F.col("n").desc(), F.col("digest"))
     rank_p = Window.partitionBy("attribute").orderBy(F.col("pn").desc(), F.col("digest"))
-    top_r = received.withColumn("rank", F.row_number().over(rank_r)).where(F.col("rank") <= ATTACK_RANKS)
-    top_p = pub.withColumn("rank", F.row_number().over(rank_p)).where(F.col("rank") <= ATTACK_RANKS).select(
+    top_r = received.withColumn("rank", F.row_number().over(rank_r))
+    top_p = pub.withColumn("rank", F.row_number().over(rank_p)).select(
         "attribute", "rank", F.col("digest").alias("guess")
     )
     guesses = top_r.join(top_p, ["attribute", "rank"], "left")

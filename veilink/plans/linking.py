@@ -9,11 +9,11 @@ from veilink.operators.graph import connected_components
 from veilink.operators.linkage import agreeing_rows, link
 from veilink.operators.decoys import remove_decoys
 from veilink.operators.encoding import phonetic_columns
-from veilink.plans.common import code_counts, coded_clean, encoded_clean, long_cells, one_row, register
+from veilink.plans.common import every_attribute, code_counts, coded_clean, encoded_clean, long_cells, one_row, register
 from veilink.plans.pipelines import encode
 from veilink.schema import ATTRIBUTES, ID_COLUMN
-from veilink.session import run_folder
-from veilink.sources.csv_files import read_csv, write_single_csv
+from veilink.session import checkpoint_root, run_folder
+from veilink.sources.csv_files import write_single_csv
 
 SUBSET = ["last_name", "first_name", "birth_age"]
 # Decoy seeds of the two owners in the end-to-end run; they must differ.
@@ -48,9 +48,11 @@ def protocol_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     a, b = _owners(spark, folder)
     enc_a = encode(a, ID_COLUMN, ATTRIBUTES, noise=10, seed=SEED_A, sort=False)
     enc_b = encode(b, ID_COLUMN, ATTRIBUTES, noise=10, seed=SEED_B, sort=False)
+    folder = run_folder(spark, "release")
     released = agreeing_rows(remove_decoys(enc_a, ID_COLUMN), remove_decoys(enc_b, ID_COLUMN), ATTRIBUTES)
-    path = write_single_csv(released, run_folder(spark, "release"), [ID_COLUMN, *ATTRIBUTES])
-    return read_csv(spark, path, [ID_COLUMN, *ATTRIBUTES])
+    released = released.select(ID_COLUMN, *ATTRIBUTES).checkpoint()
+    write_single_csv(released, folder)
+    return released
 
 
 def _clean_ids(df: DataFrame) -> DataFrame:
@@ -62,13 +64,11 @@ def link_quality_by_ncid(spark: SparkSession, folder: str) -> DataFrame:
     a, b = _owners(spark, folder)
     pairs = link_encoded_owners(spark, folder)
     shared = _clean_ids(a).join(_clean_ids(b), ID_COLUMN, "inner")
-    row = one_row(
-        {
-            "linked_pairs": pairs.agg(F.count(F.lit(1))),
-            "true_links": pairs.agg(F.count_if(F.col("ncid_a") == F.col("ncid_b"))),
-            "true_pairs": shared.agg(F.count(F.lit(1))),
-        }
+    links = pairs.agg(
+        F.count(F.lit(1)).alias("linked_pairs"), F.count_if(F.col("ncid_a") == F.col("ncid_b")).alias("true_links")
     )
+    counts = one_row([links, shared.agg(F.count(F.lit(1)).alias("true_pairs"))])
+    row = counts.select(*[F.col(c).cast("bigint") for c in counts.columns])
     return row.select(
         F.col("linked_pairs").cast("bigint"),
         F.col("true_links").cast("bigint"),
@@ -93,11 +93,12 @@ def link_fanout_by_attribute(spark: SparkSession, folder: str) -> DataFrame:
     """
     both = _pair_counts(spark, folder)
     shared = F.col("a_rows").isNotNull() & F.col("b_rows").isNotNull()
-    return both.groupBy("attribute").agg(
+    fanout = both.groupBy("attribute").agg(
         F.coalesce(F.sum(F.when(shared, F.col("a_rows") * F.col("b_rows"))), F.lit(0)).cast("bigint").alias("pairs"),
         F.count_if(F.col("a_rows").isNotNull()).cast("bigint").alias("a_codes"),
         F.count_if(shared).cast("bigint").alias("shared_codes"),
     )
+    return every_attribute(fanout, ["pairs", "a_codes", "shared_codes"])
 
 
 def top_blocking_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,13 +121,15 @@ def owner_overlap_summary(spark: SparkSession, folder: str) -> DataFrame:
     a, b = _owners(spark, folder)
     pairs = link_encoded_owners(spark, folder)
     row = one_row(
-        {
-            "clean_a": a.select(ID_COLUMN, *ATTRIBUTES).dropna().agg(F.count(F.lit(1))),
-            "clean_b": b.select(ID_COLUMN, *ATTRIBUTES).dropna().agg(F.count(F.lit(1))),
-            "pairs": pairs.agg(F.count(F.lit(1))),
-            "linked_a": pairs.select("ncid_a").distinct().agg(F.count(F.lit(1))),
-            "linked_b": pairs.select("ncid_b").distinct().agg(F.count(F.lit(1))),
-        }
+        [
+            a.select(ID_COLUMN, *ATTRIBUTES).dropna().agg(F.count(F.lit(1)).alias("clean_a")),
+            b.select(ID_COLUMN, *ATTRIBUTES).dropna().agg(F.count(F.lit(1)).alias("clean_b")),
+            pairs.agg(
+                F.count(F.lit(1)).alias("pairs"),
+                F.count_distinct("ncid_a").alias("linked_a"),
+                F.count_distinct("ncid_b").alias("linked_b"),
+            ),
+        ]
     )
     return row.select(*[F.col(c).cast("bigint") for c in row.columns])
 
@@ -142,6 +145,7 @@ def code_overlap_between_owners(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("in_b").isNotNull()).cast("bigint").alias("b_codes"),
         F.count_if(F.col("in_a").isNotNull() & F.col("in_b").isNotNull()).cast("bigint").alias("shared"),
     )
+    agg = every_attribute(agg, ["a_codes", "b_codes", "shared"])
     union = F.col("a_codes") + F.col("b_codes") - F.col("shared")
     return agg.select("attribute", "a_codes", "b_codes", "shared", F.when(union > 0, F.col("shared") / union).alias("jaccard"))
 
@@ -153,10 +157,16 @@ def coded_clean_cells(df: DataFrame) -> DataFrame:
 
 def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Linked ids of both owners grouped into clusters by following links transitively."""
-    pairs = link_encoded_owners(spark, folder)
-    edges = pairs.select(
-        F.concat(F.lit("A:"), F.col("ncid_a")).alias("src"), F.concat(F.lit("B:"), F.col("ncid_b")).alias("dst")
+    checkpoint_root(spark)
+    a, b = (
+        coded_clean(owner).withColumn("node", F.concat(F.lit(side), ID_COLUMN)).drop(ID_COLUMN)
+        for owner, side in zip(_owners(spark, folder), ("A:", "B:"))
     )
+    # People with equal codes link all to all, so one edge from each to the first of them says the same.
+    nodes = a.unionByName(b).distinct().checkpoint()
+    groups = nodes.groupBy(*ATTRIBUTES).agg(F.min("node").alias("dst"), F.max("node").alias("last"))
+    linked = groups.where(F.col("dst").startswith("A:") & F.col("last").startswith("B:"))
+    edges = nodes.join(linked, ATTRIBUTES).select(F.col("node").alias("src"), "dst")
     comp = connected_components(edges, "src", "dst")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(
@@ -195,15 +205,16 @@ def agreement_match_weights(spark: SparkSession, folder: str) -> DataFrame:
     ca, cb = coded_clean(a), coded_clean(b)
     ids_a = ca.groupBy(ID_COLUMN).agg(F.count(F.lit(1)).alias("na"))
     ids_b = cb.groupBy(ID_COLUMN).agg(F.count(F.lit(1)).alias("nb"))
+    same = F.coalesce(F.sum(F.col("na") * F.col("nb")), F.lit(0))
     totals = one_row(
-        {
-            "rows_a": ca.agg(F.count(F.lit(1))),
-            "rows_b": cb.agg(F.count(F.lit(1))),
-            "same_pairs": ids_a.join(ids_b, ID_COLUMN).agg(F.coalesce(F.sum(F.col("na") * F.col("nb")), F.lit(0))),
-        }
+        [
+            ca.agg(F.count(F.lit(1)).alias("rows_a")),
+            cb.agg(F.count(F.lit(1)).alias("rows_b")),
+            ids_a.join(ids_b, ID_COLUMN).agg(same.alias("same_pairs")),
+        ]
     ).first()
-    same_pairs = float(totals["same_pairs"] or 0)
-    other_pairs = float(totals["rows_a"] or 0) * float(totals["rows_b"] or 0) - same_pairs
+    same_pairs = int(totals["same_pairs"])
+    other_pairs = int(totals["rows_a"]) * int(totals["rows_b"]) - same_pairs
     same_agree = (
         _codes_by_id(ca, "ka")
         .join(_codes_by_id(cb, "kb"), [ID_COLUMN, "attribute", "code"])
@@ -220,8 +231,8 @@ def agreement_match_weights(spark: SparkSession, folder: str) -> DataFrame:
     stats = attrs.join(same_agree, "attribute", "left").join(all_agree, "attribute", "left")
     sa = F.coalesce(F.col("same_agree"), F.lit(0)).cast("double")
     aa = F.coalesce(F.col("all_agree"), F.lit(0)).cast("double")
-    m = F.when(F.lit(same_pairs) > 0, sa / F.lit(same_pairs))
-    u = F.when(F.lit(other_pairs) > 0, (aa - sa) / F.lit(other_pairs))
+    m = F.when(F.lit(same_pairs > 0), sa / F.lit(float(same_pairs)))
+    u = F.when(F.lit(other_pairs > 0), (aa - sa) / F.lit(float(other_pairs)))
     out = stats.select("attribute", m.alias("m"), u.alias("u"))
     return out.select(
         "attribute",
@@ -229,6 +240,6 @@ def agreement_match_weights(spark: SparkSession, folder: str) -> DataFrame:
         "u",
         F.when((F.col("m") > 0) & (F.col("u") > 0), F.log2(F.col("m") / F.col("u"))).alias("agree_weight"),
         F.when((F.col("m") < 1) & (F.col("u") < 1), F.log2((1 - F.col("m")) / (1 - F.col("u")))).alias("disagree_weight"),
-        F.lit(int(same_pairs)).cast("bigint").alias("matched_pairs"),
-        F.lit(int(other_pairs)).cast("bigint").alias("unmatched_pairs"),
+        F.lit(same_pairs).cast("bigint").alias("matched_pairs"),
+        F.lit(other_pairs).cast("bigint").alias("unmatched_pairs"),
     )

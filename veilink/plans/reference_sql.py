@@ -266,7 +266,8 @@ SELECT file_name, group_file, CAST(files AS BIGINT) AS files FROM g WHERE files
 _LATEST = """latest AS (
   SELECT DISTINCT i.* FROM encoded_inbox i JOIN (
     SELECT owner_code, submission_id FROM (
-      SELECT owner_code, submission_id, min(received_at) AS arrival FROM encoded_inbox GROUP BY ALL)
+      SELECT DISTINCT owner_code, submission_id, min(received_at) OVER (PARTITION BY submission_id) AS arrival
+      FROM encoded_inbox)
     QUALIFY row_number() OVER (PARTITION BY owner_code ORDER BY arrival DESC, submission_id DESC) = 1) s
   USING (owner_code, submission_id))"""
 

@@ -9,19 +9,17 @@ from pyspark.sql import types as T
 from veilink.functions.phonetic import code_of_folded, fold_accents, phonetic_code as code_of
 from veilink.operators.columns import qcol
 from veilink.operators.decoys import decoy_budget as budget_expr
-from veilink.operators.decoys import decoy_count, decoy_table as make_decoys, mixing_sort as sort_mixed
+from veilink.operators.decoys import decoy_count, decoy_table as make_decoys, mixing_sort as sort_mixed, new_seed
 from veilink.operators.encoding import drop_incomplete, encode_attributes as encode_cells, select_attributes as choose
 from veilink.operators.graph import connected_components
 from veilink.operators.linkage import join_keys
 from veilink.operators.ordering import with_positions
-from veilink.plans.common import coded_clean, encoded_clean, long_cells, register, value_counts
+from veilink.plans.common import every_attribute, coded_clean, encoded_clean, long_cells, register, value_counts
 from veilink.plans.pipelines import encode
 from veilink.schema import ATTRIBUTES, ID_COLUMN, ROW_NUMBER_COLUMN
 from veilink.session import run_folder
 from veilink.sources.csv_files import file_lines, read_csv, write_csv, write_single_csv
 
-# Seed of the decoy draws in the register jobs; a deployment passes its own secret.
-DECOY_SEED = "owner-a"
 EXPORT_ORDER = ["last_name", "ncid", "first_name", "midl_name", "street_name", "res_city_desc", "birth_age"]
 SUBSET = ["last_name", "first_name", "birth_age"]
 
@@ -66,11 +64,11 @@ def decoy_budget(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def decoy_table(spark: SparkSession, folder: str) -> DataFrame:
+def decoy_table(spark: SparkSession, folder: str, seed: str | None = None) -> DataFrame:
     """The decoy rows for people_a at noise 10, as codes (not yet hashed)."""
     people = register(spark, folder, "people_a")
     n = decoy_count(people.select(ID_COLUMN, *ATTRIBUTES).dropna().count(), 10)
-    return make_decoys(spark, n, ID_COLUMN, ATTRIBUTES, DECOY_SEED)
+    return make_decoys(spark, n, ID_COLUMN, ATTRIBUTES, seed or new_seed())
 
 
 def mixing_sort(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +78,12 @@ def mixing_sort(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select(F.col("pos").cast("bigint"), ID_COLUMN, *ATTRIBUTES)
 
 
-def encode_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """The owner's encode job on people_a at noise 10, written as CSV and read back."""
-    encoded = encode(register(spark, folder, "people_a"), ID_COLUMN, ATTRIBUTES, noise=10, seed=DECOY_SEED)
+def encode_dataset(spark: SparkSession, folder: str, seed: str | None = None) -> DataFrame:
+    """The owner's encode job on people_a at noise 10, written as CSV and read back.
+
+    Each run writes a new folder. Decoys and the sort column follow from ``seed``, which is drawn anew unless given, so that nobody can tell decoys apart.
+    """
+    encoded = encode(register(spark, folder, "people_a"), ID_COLUMN, ATTRIBUTES, noise=10, seed=seed)
     out = run_folder(spark, "encoded") + "/results"
     write_csv(encoded, out)
     return read_csv(spark, out, [ID_COLUMN, *ATTRIBUTES])
@@ -144,10 +145,11 @@ def whitespace_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     counts = value_counts(register(spark, folder, "people_a"))
     trimmed = F.btrim(F.col("value"), F.lit(" "))
     changed = code_of(F.col("value")) != code_of(trimmed)
-    return counts.groupBy("attribute").agg(
+    changes = counts.groupBy("attribute").agg(
         F.sum("rows").cast("bigint").alias("cells"),
-        F.coalesce(F.sum(F.when(changed, F.col("rows"))), F.lit(0)).cast("bigint").alias("changed"),
+        F.sum(F.when(changed, F.col("rows"))).cast("bigint").alias("changed"),
     )
+    return every_attribute(changes, ["cells", "changed"])
 
 
 def duplicate_ncid_report(spark: SparkSession, folder: str) -> DataFrame:

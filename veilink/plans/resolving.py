@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veilink.operators.decoys import remove_decoys as drop_marked
+from veilink.operators.encoding import clean_rows, encode_attributes
 from veilink.operators.linkage import resolve
 from veilink.plans.common import encoded_clean, is_real_id, lower_project, register
 from veilink.schema import ATTRIBUTES, DECOY_MARKER, ID_COLUMN, read_table
 from veilink.session import run_folder
-from veilink.sources.csv_files import read_csv, write_single_csv
+from veilink.sources.csv_files import CSV_WRITE_OPTIONS, read_csv, write_single_csv
 
 PROJECT = "Harbor Study"
+PROJECT_FILES = 8
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
@@ -28,12 +30,14 @@ def project_links(links: DataFrame, project: str) -> DataFrame:
 
 def resolve_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Owner A's encoded clean rows linked in project 'Harbor Study', as one CSV release."""
-    encoded = encoded_clean(register(spark, folder, "people_a"))
-    released = resolve(
-        encoded, project_links(_links(spark, folder), PROJECT), ID_COLUMN, ID_COLUMN, how="semi", complete=True
-    )
-    path = write_single_csv(released, f"{run_folder(spark, 'matched')}/{PROJECT.lower()}", [ID_COLUMN, *ATTRIBUTES])
-    return read_csv(spark, path, [ID_COLUMN, *ATTRIBUTES])
+    target = f"{run_folder(spark, 'matched')}/{PROJECT.lower()}"
+    clean = clean_rows(register(spark, folder, "people_a"), ID_COLUMN, ATTRIBUTES)
+    links = project_links(_links(spark, folder), PROJECT)
+    matched = resolve(clean, links, ID_COLUMN, ID_COLUMN, how="semi", complete=True)
+    # Only matched rows are encoded, and the rows returned are those written.
+    released = encode_attributes(matched, ATTRIBUTES).select(ID_COLUMN, *ATTRIBUTES).checkpoint()
+    write_single_csv(released, target)
+    return released
 
 
 def resolve_left_as_written(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,30 +47,28 @@ def resolve_left_as_written(spark: SparkSession, folder: str) -> DataFrame:
     return resolve(encoded, links, ID_COLUMN, ID_COLUMN, how="left", keep_id=False, complete=True)
 
 
-def released_per_project(encoded: DataFrame, links: DataFrame) -> DataFrame:
-    """Each encoded row once per project whose real links carry its id exactly."""
+def rows_per_project(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Each row once per project whose real links carry its id exactly."""
     keys = (
         links.where(is_real_id(F.col(ID_COLUMN)))
         .select(lower_project(F.col("project_name")).alias("project"), F.col(ID_COLUMN).alias("_link_id"))
         .distinct()
     )
-    return encoded.join(keys, encoded[ID_COLUMN] == keys["_link_id"], "inner").select(
-        "project", *[encoded[c] for c in encoded.columns]
+    return rows.join(keys, rows[ID_COLUMN] == keys["_link_id"], "inner").select(
+        "project", *[rows[c] for c in rows.columns]
     )
 
 
 def resolve_all_projects(spark: SparkSession, folder: str) -> DataFrame:
     """Every project's release in one run, written as one folder per lower-cased project."""
-    encoded = encoded_clean(register(spark, folder, "people_a"))
-    released = released_per_project(encoded, _links(spark, folder))
+    clean = clean_rows(register(spark, folder, "people_a"), ID_COLUMN, ATTRIBUTES)
+    released = encode_attributes(rows_per_project(clean, _links(spark, folder)), ATTRIBUTES)
+    # A few files per project, and large projects spread over several tasks.
+    released = released.repartition("project", F.pmod(F.xxhash64(ID_COLUMN), F.lit(PROJECT_FILES)))
     out = run_folder(spark, "matched-all")
-    released.write.mode("overwrite").partitionBy("project").options(header="true", quote='"', escape='"').csv(out)
+    released.write.partitionBy("project").options(**CSV_WRITE_OPTIONS).csv(out)
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in [ID_COLUMN, *ATTRIBUTES, "project"]])
-    back = (
-        released.sparkSession.read.schema(schema)
-        .options(header="true", quote='"', escape='"', multiLine="true")
-        .csv(out)
-    )
+    back = read_csv(spark, out, schema=schema)
     return back.select("project", ID_COLUMN, *ATTRIBUTES)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veilink.functions.digest import is_digest
 from veilink.schema import ATTRIBUTES, ID_COLUMN, table_schema
 from veilink.session import run_folder
 from veilink.streaming.runner import landing_stream, read_batches, run_to_end, write_batch
@@ -25,7 +26,7 @@ QUARANTINE_SCHEMA = T.StructType(
 def checked_rows(inbox: DataFrame) -> DataFrame:
     """Rows with ``reason`` ('null_id', 'bad_digest' or null) and ``bad_columns``."""
     bad = sum(
-        (F.when(F.col(a).isNull() | ~F.col(a).rlike("^[0-9a-f]{64}$"), 1).otherwise(0) for a in ATTRIBUTES), F.lit(0)
+        (F.when(F.col(a).isNull() | ~is_digest(a), 1).otherwise(0) for a in ATTRIBUTES), F.lit(0)
     )
     reason = F.when(F.col(ID_COLUMN).isNull(), F.lit("null_id")).when(bad > 0, F.lit("bad_digest"))
     return inbox.withColumn("bad_columns", bad.cast("int")).withColumn("reason", reason)
