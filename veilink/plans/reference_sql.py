@@ -446,3 +446,28 @@ FROM b WHERE ncid IS NULL OR bad > 0
 """
 
 STREAM_RESOLVE_ON_ARRIVAL = RESOLVE_ALL_PROJECTS
+
+ENCODE_REQUESTS_BY_PROJECT = f"""
+SELECT lower(project_name) AS project, count(*) AS requests, count(DISTINCT file_name) AS files,
+  CAST(sum(budget) AS BIGINT) AS decoys
+FROM ({REQUEST_DECOY_BUDGETS}) JOIN encode_requests USING (request_id) GROUP BY 1
+"""
+
+RELEASE_AUDIT = f"""
+WITH l AS (SELECT lower(project_name) AS project, ncid, coalesce(partner_ncid = {MARKER}, false) AS decoy FROM link_results),
+r AS (SELECT project, (SELECT bool_or(decoy) FROM l WHERE l.project = x.project AND l.ncid = x.ncid) AS paired,
+        (SELECT bool_and(decoy) FROM l WHERE l.project = x.project AND l.ncid = x.ncid) AS decoys_only
+      FROM ({RESOLVE_ALL_PROJECTS}) x)
+SELECT p.project, count(r.project) AS released_rows, count(*) FILTER (WHERE paired) AS decoy_paired_rows,
+  count(*) FILTER (WHERE decoys_only) AS decoy_only_rows
+FROM (SELECT DISTINCT project FROM l) p LEFT JOIN r USING (project) GROUP BY 1
+"""
+
+OVERLAP_BY_OWNER_GROUP = f"""
+WITH {_LATEST}, held AS (
+  SELECT owner_code, {ATTRS} FROM latest WHERE ncid IS NOT NULL AND ncid <> {MARKER} AND {_complete(ATTRIBUTES)}
+  UNION SELECT 'A', {ATTRS} FROM ({_encoded_clean('people_a')})
+  UNION SELECT 'B', {ATTRS} FROM ({_encoded_clean('people_b')}))
+SELECT owners, count(*) AS people
+FROM (SELECT list_sort(list(DISTINCT owner_code)) AS owners FROM held GROUP BY {ATTRS}) GROUP BY owners
+"""

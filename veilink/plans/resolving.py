@@ -144,3 +144,26 @@ def project_name_variants(spark: SparkSession, folder: str) -> DataFrame:
         F.sort_array(F.collect_list("project_name")).alias("variants"), F.sum("n").cast("bigint").alias("rows")
     )
     return grouped.where(F.size("variants") >= 2)
+
+
+def release_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per project: released rows, those whose id is also linked to a partner's decoy, and those linked to decoys only.
+
+    Rows are counted per id and links per (project, id) before they meet, so repeated links and ids cost nothing.
+    """
+    links = _links(spark, folder).withColumn("project", lower_project(F.col("project_name")))
+    decoy = F.coalesce(F.col("partner_ncid") == F.lit(DECOY_MARKER), F.lit(False))
+    ids = links.where(is_real_id(F.col(ID_COLUMN))).groupBy("project", ID_COLUMN).agg(
+        F.bool_or(decoy).alias("any_decoy"), F.bool_and(decoy).alias("only_decoys")
+    )
+    clean = clean_rows(register(spark, folder, "people_a"), ID_COLUMN, ATTRIBUTES)
+    counts = clean.groupBy(ID_COLUMN).agg(F.count(F.lit(1)).alias("n"))
+    released = ids.join(counts, ID_COLUMN).groupBy("project").agg(
+        F.sum("n").alias("released_rows"),
+        F.sum(F.when(F.col("any_decoy"), F.col("n"))).alias("decoy_paired_rows"),
+        F.sum(F.when(F.col("only_decoys"), F.col("n"))).alias("decoy_only_rows"),
+    )
+    names = ("released_rows", "decoy_paired_rows", "decoy_only_rows")
+    return links.select("project").distinct().join(released, "project", "left").select(
+        "project", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
+    )

@@ -202,3 +202,15 @@ def run_encode_requests(spark: SparkSession, folder: str) -> DataFrame:
         .parquet(out)
     )
     return spark.read.schema(ENCODED_REQUEST_SCHEMA).parquet(out)
+
+
+def encode_requests_by_project(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lower-cased project: accepted requests, their distinct files and the decoy rows they add."""
+    requests = read_table(spark, folder, "encode_requests")
+    named = requests.select("request_id", F.lower("project_name").alias("project"), "file_name")
+    budgets = accepted_budgets(requests, _lines(spark, folder)).join(named, "request_id")
+    return budgets.groupBy("project").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("file_name").alias("files"),
+        F.sum("budget").cast("bigint").alias("decoys"),
+    )
