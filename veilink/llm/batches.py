@@ -9,7 +9,7 @@ import pyarrow as pa
 import regex
 
 BLOCK_CHARS = 1_000_000
-KNOWN_CHUNKS = 500_000
+KNOWN_CHUNKS = 250_000
 _INFORMATION_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 _NOT_WHITE = regex.compile(r"\P{White_Space}+")
 
