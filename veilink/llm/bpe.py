@@ -41,6 +41,19 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def symbol_texts(parts: dict) -> pa.Array:
+    """Text of every token id of a parsed tokenizer file."""
+    texts = {i: t for t, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
+    return pa.array([texts.get(i, "") for i in range(max(texts) + 1)])
+
+
+def join_symbols(symbols: pa.Array, ids: pa.Array) -> pa.Array:
+    """Texts of lists of token ids, joined by one space."""
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, symbols.take(ids.flatten())), " ")
+
+
 class WordBpe:
     """A tokenizer file with word-end symbols, lower-cased and free of white space."""
 
@@ -58,9 +71,8 @@ class WordBpe:
         self._last = np.array([vocabulary[c + end] for c in symbols], np.int64)
         self._special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self._special_split = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
-        texts = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self._special.items()}
-        self._size = max(texts) + 1
-        self._texts = pa.array([texts.get(i, "") for i in range(self._size)])
+        self._symbols = symbol_texts(parts)
+        self._size = len(self._symbols)
 
         left, right = (np.array([vocabulary[m[k]] for m in model["merges"]], np.int64) for k in (0, 1))
         merged = np.array([vocabulary["".join(m)] for m in model["merges"]], np.int64)
@@ -171,9 +183,7 @@ class WordBpe:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Texts of lists of token ids: the symbols joined by one space, as the file has no decoder."""
-        symbols = self._texts.take(ids.flatten())
-        offsets = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), symbols), " ")
+        return join_symbols(self._symbols, ids)
 
 
 @lru_cache(maxsize=2)
@@ -181,6 +191,13 @@ def _loaded(path: str) -> WordBpe:
     return WordBpe(path)
 
 
+@lru_cache(maxsize=2)
+def _loaded_symbols(path: str) -> pa.Array:
+    """What decoding needs; its workers hold no merge tables."""
+    with open(path, encoding="utf-8") as f:
+        return symbol_texts(json.load(f))
+
+
 def bpe_encode(text: Column, path: str) -> Column:
     """Token ids of ``text`` under the tokenizer file ``path``; a null or empty text has none."""
 
@@ -198,8 +215,8 @@ def bpe_decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _loaded(path)
+        symbols = _loaded_symbols(path)
         for batch in batches:
-            yield tokenizer.decode(batch)
+            yield join_symbols(symbols, batch)
 
     return decode(ids)
