@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["people_a", "people_b", "upload_lines", "encode_requests", "encoded_inbox", "link_results"]
+TABLES = ["people_a", "people_b", "upload_lines", "encode_requests", "encoded_inbox", "link_results", "site_lines", "site_requests"]
 
 
 def norm(v):

@@ -1,20 +1,22 @@
-"""Encoding of uploaded files by request, checked row by row against the plain encoding."""
+"""Encoding of uploaded files by request, checked cell by cell against the plain encoding."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from veilink.functions.digest import DIGEST_PATTERN, attribute_digest
+from veilink.functions.digest import attribute_digest
+from veilink.plans import uploads
 from veilink.plans.uploads import accepted_budgets, encode_requests
-from veilink.schema import ATTRIBUTES, DECOY_MARKER
+from veilink.schema import DECOY_MARKER
+from veilink.sources.results import current_folder
 
-# Made-up upload: a register file with a missing first name and an accented value.
+# Made-up upload: a register file with a row-number column, a column of its own, missing cells and an accented value.
 FILE_LINES = [
-    "NCID,last_name,first_name,birth_age",
-    "A1,Smith,Bob,40",
-    "A2,Müller,,33",
-    "A3,O'Neil,Ann,",
-    "A1,Smith,Bob,40",
+    ",NCID,last_name,first_name,birth_age,home.town",
+    "1,A1,Smith,Bob,40,Oslo",
+    "2,A2,Müller,,33,Rome",
+    "3,A3,O'Neil,Ann,,",
+    "1,A1,Smith,Bob,40,Oslo",
 ]
 WHEN = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -29,6 +31,7 @@ def _inputs(spark):
             (1, "Proj", "f.csv", "NCID", ["last_name", "first_name"], 50, WHEN),
             (2, "proj", "f.csv", "NCID", ["birth_age"], 0, WHEN),
             (3, "Proj", "f.csv", "NCID", ["street_name"], 10, WHEN),
+            (4, "Proj", "f.csv", "last_name", ["home.town", "NCID", "last_name", "NCID"], 0, WHEN),
         ],
         "request_id bigint, project_name string, file_name string, matching_field string, "
         "columns array<string>, noise int, requested_at timestamp",
@@ -36,46 +39,88 @@ def _inputs(spark):
     return requests, lines
 
 
+CHOSEN = {
+    1: ("NCID", ["last_name", "first_name"]),
+    2: ("NCID", ["birth_age"]),
+    4: ("last_name", ["NCID", "home.town"]),
+}
+
+
 def _expected_real(spark):
-    # Plain encoding of each clean line, one value at a time.
+    """Plain encoding of each clean line, one value at a time."""
     header = FILE_LINES[0].split(",")
-    chosen = {1: ["last_name", "first_name"], 2: ["birth_age"]}
+    values = {v for text in FILE_LINES[1:] for v in text.split(",") if v}
+    coded = spark.createDataFrame([(v,) for v in values], "v string").select("v", attribute_digest("v"))
+    digests = dict(map(tuple, coded.collect()))
     out = []
-    for rid, cols in chosen.items():
+    for rid, (id_name, cols) in CHOSEN.items():
         for n, text in enumerate(FILE_LINES[1:], start=2):
-            values = dict(zip(header, [v if v != "" else None for v in text.split(",")]))
-            if all(values[c] is not None for c in ["NCID", *cols]):
-                out.append((rid, n, values["NCID"], *[values[a] if a in cols else None for a in ATTRIBUTES]))
-    df = spark.createDataFrame(out, "request_id bigint, line_no int, id_value string, " + ", ".join(f"{a} string" for a in ATTRIBUTES))
-    return df.select("request_id", "line_no", "id_value", *[attribute_digest(a).alias(a) for a in ATTRIBUTES])
+            row = dict(zip(header, text.split(",")))
+            if all(row[c] for c in [id_name, *cols]):
+                out.append((rid, n, row[id_name], cols, [digests[row[c]] for c in cols]))
+    return out
 
 
-def test_real_rows_match_plain_encoding(spark):
+def test_every_chosen_column_is_encoded(spark):
     requests, lines = _inputs(spark)
-    got = encode_requests(requests, lines).where(F.col("id_value") != DECOY_MARKER).drop("project", "file_name")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, _expected_real(spark).collect()))
+    got = encode_requests(requests, lines).where(F.col("id") != DECOY_MARKER)
+    rows = got.select("request_id", "line_no", "id", "attributes", "digests").collect()
+    assert sorted(map(tuple, rows)) == sorted(_expected_real(spark))
 
 
 def test_decoys_fill_the_budget_with_chosen_columns_only(spark):
     requests, lines = _inputs(spark)
     budgets = {r.request_id: r.budget for r in accepted_budgets(requests, lines).collect()}
-    assert budgets == {1: 1, 2: 0}
-    decoys = encode_requests(requests, lines).where(F.col("id_value") == DECOY_MARKER).collect()
-    assert [r.request_id for r in decoys] == [1]
-    row = decoys[0]
-    assert row.project == "proj" and row.line_no is None
-    for a in ATTRIBUTES:
-        value = getattr(row, a)
-        if a in ("last_name", "first_name"):
-            assert value is not None and len(value) == 64
-        else:
-            assert value is None
-
-
-def test_encoding_is_repeatable(spark):
+    assert budgets == {1: 1, 2: 0, 4: 0}
+    (decoy,) = encode_requests(requests, lines).where(F.col("id") == DECOY_MARKER).collect()
+    assert (decoy.request_id, decoy.project, decoy.line_no) == (1, "proj", None)
+    assert decoy.attributes == ["last_name", "first_name"]
+    assert [len(d) for d in decoy.digests] == [64, 64]
+
+
+def test_decoys_follow_from_the_seed_only(spark):
+    requests, lines = _inputs(spark)
+    decoys = lambda seed: [r.digests for r in encode_requests(requests, lines, seed).where(F.col("id") == DECOY_MARKER).collect()]
+    assert decoys("one") == decoys("one")
+    assert decoys(None) != decoys(None)
+
+
+def test_run_returns_the_tables_it_wrote(spark, scratch_dir):
+    requests, lines = _inputs(spark)
+    requests.write.parquet(f"{scratch_dir}/encode_requests.parquet")
+    lines.write.parquet(f"{scratch_dir}/upload_lines.parquet")
+    got = uploads.run_encode_requests(spark, scratch_dir)
+    real = got.where(F.col("id") != DECOY_MARKER).select("request_id", "line_no", "id", "attributes", "digests")
+    assert sorted(map(tuple, real.collect())) == sorted(_expected_real(spark))
+    stored = spark.read.parquet(current_folder(spark, "encoded-requests"))
+    assert stored.count() == got.count()
+    assert {(r.project_folder, r.file_name_folder) for r in stored.collect()} == {("proj", "f.csv")}
+
+
+def test_newest_request_of_a_site_file_stands_and_decoys_stay(spark, scratch_dir):
     requests, lines = _inputs(spark)
-    first = sorted(map(tuple, encode_requests(requests, lines).collect()), key=repr)
-    again = sorted(map(tuple, encode_requests(requests, lines).collect()), key=repr)
-    assert first == again
-    digests = encode_requests(requests, lines).select(F.explode(F.array(*ATTRIBUTES)).alias("d")).where(F.col("d").isNotNull())
-    assert digests.where(~F.col("d").rlike(DIGEST_PATTERN)).count() == 0
+    later = F.expr("requested_at + make_dt_interval(request_id)")
+    requests.withColumn("requested_at", later).where("request_id != 4").write.parquet(f"{scratch_dir}/site_requests.parquet")
+    lines.write.parquet(f"{scratch_dir}/site_lines.parquet")
+    links = [("PROJ", "A2"), ("proj", "A2"), ("proj", DECOY_MARKER), ("other", "A1"), ("proj", None)]
+    spark.createDataFrame(links, "project_name string, ncid string").write.parquet(f"{scratch_dir}/link_results.parquet")
+    (row,) = uploads.release_requested_site_files(spark, scratch_dir).collect()
+    assert (row.project, row.file_name, row.line_no, row.request_id, row.id) == ("proj", "f.csv", 3, 2, "A2")
+    assert row.attributes == ["birth_age"]
+    refused = spark.read.parquet(current_folder(spark, "refused-site-requests"))
+    assert [tuple(r) for r in refused.collect()] == [(3, "unknown_column")]
+
+
+def test_merged_register_keeps_the_newest_known_value(spark, scratch_dir):
+    # Made-up uploads: the newer file lacks one attribute and leaves another empty.
+    day = dt.timedelta(days=1)
+    files = {
+        "old.csv": (WHEN, ["NCID,last_name,first_name,birth_age", "A1,Smith,Bob,40", ",Nobody,Ann,1"]),
+        "new.csv": (WHEN + day, ["NCID,last_name,first_name", "A1,Smythe,", " A1,Padded,Eve"]),
+    }
+    rows = [(i, name, i + 1, text, when) for name, (when, texts) in files.items() for i, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, line string, uploaded_at timestamp")
+    lines.write.parquet(f"{scratch_dir}/upload_lines.parquet")
+    merged = uploads.merge_uploaded_registers(spark, scratch_dir)
+    got = merged.select("ncid", "last_name", "first_name", "street_name", "birth_age", "files").collect()
+    assert sorted(map(tuple, got)) == [(" A1", "Padded", "Eve", None, None, 1), ("A1", "Smythe", "Bob", None, "40", 2)]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilink.functions.digest import is_digest
@@ -63,20 +63,20 @@ def link(
     return left.join(right, on=keys, how="inner").select(*names).distinct()
 
 
-def agreeing_rows(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
+def rows_with_partners(a: DataFrame, b: DataFrame, on: Sequence[str], real: Column) -> DataFrame:
     """Rows of ``a`` that agree on every column of ``on`` with some row of ``b``.
 
-    A left semi join: each row of ``a`` appears once however many partners it
-    has, and repeated rows of ``a`` stay repeated.
+    Each row of ``a`` appears once however many partners it has, and repeated
+    rows stay repeated. ``real_partner`` tells whether one of the partners
+    fulfils ``real``, a condition on the columns of ``b``.
     """
     on = list(on)
     if not on:
-        raise ValueError("agreeing_rows needs at least one attribute to compare")
-    left = a.select("*", *join_keys(a, on, 1))
-    right = b.select(*join_keys(b, on, 2)).distinct()
+        raise ValueError("rows_with_partners needs at least one attribute to compare")
     keys = ["_null"] + [f"_k{i}" for i in range(len(on))]
-    cond = [left[k] == right[k] for k in keys]
-    return left.join(right, cond, "left_semi").select(*[left[c] for c in a.columns])
+    left = a.select("*", *join_keys(a, on, 1))
+    right = b.select(*join_keys(b, on, 2), real.alias("_real")).groupBy(*keys).agg(F.bool_or("_real").alias("real_partner"))
+    return left.join(right, keys).select(*[left[c] for c in a.columns], "real_partner")
 
 
 def real_link_ids(links: DataFrame, link_id: str) -> DataFrame:

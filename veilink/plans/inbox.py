@@ -10,6 +10,7 @@ from veilink.operators.columns import int_div
 from veilink.operators.linkage import join_keys
 from veilink.plans.common import encoded_clean, is_real_id, long_cells, register
 from veilink.schema import ATTRIBUTES, DECOY_MARKER, ID_COLUMN, read_table
+from veilink.sources.results import publish
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 # Lookup table of code-shaped strings: a first character from A-Z or 0-9,
@@ -39,6 +40,19 @@ def latest_submission_per_owner(spark: SparkSession, folder: str) -> DataFrame:
     return latest_rows(_inbox(spark, folder)).select(_inbox(spark, folder).columns)
 
 
+def link_partner_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between every two partners' latest submissions, written as one folder per owner to download.
+
+    Rows link when all six cells are equal as delivered. Each link is seen from both sides.
+    """
+    real = latest_rows(_inbox(spark, folder)).where(is_real_id(F.col(ID_COLUMN))).dropna(subset=ATTRIBUTES)
+    rows = real.select("owner_code", ID_COLUMN, *ATTRIBUTES).distinct()
+    partners = rows.withColumnsRenamed({"owner_code": "partner_code", ID_COLUMN: "partner_ncid"})
+    pairs = rows.join(partners, ATTRIBUTES).where(F.col("owner_code") != F.col("partner_code"))
+    links = pairs.select("owner_code", ID_COLUMN, "partner_code", "partner_ncid").distinct()
+    return publish(links, "partner-links", by=["owner_code"])
+
+
 def detect_id_column(spark: SparkSession, folder: str) -> DataFrame:
     """Per submission: how many columns are not all digests, and the id column if just one.
 

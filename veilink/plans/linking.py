@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilink.operators.graph import connected_components
-from veilink.operators.linkage import agreeing_rows, link
+from veilink.operators.linkage import link, rows_with_partners
 from veilink.operators.decoys import remove_decoys
 from veilink.operators.encoding import phonetic_columns
-from veilink.plans.common import every_attribute, code_counts, coded_clean, encoded_clean, long_cells, one_row, register
+from veilink.plans.common import every_attribute, code_counts, coded_clean, encoded_clean, is_real_id, long_cells, one_row, register
 from veilink.plans.pipelines import encode
 from veilink.schema import ATTRIBUTES, ID_COLUMN
 from veilink.session import checkpoint_root, run_folder
 from veilink.sources.csv_files import write_single_csv
+from veilink.sources.results import publish
 
 SUBSET = ["last_name", "first_name", "birth_age"]
-# Decoy seeds of the two owners in the end-to-end run; they must differ.
-SEED_A = "owner-a"
-SEED_B = "owner-b"
 TOP_CODES = 10
 
 
@@ -26,12 +24,17 @@ def _owners(spark: SparkSession, folder: str):
     return register(spark, folder, "people_a"), register(spark, folder, "people_b")
 
 
-def link_encoded_owners(spark: SparkSession, folder: str) -> DataFrame:
+def linked_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (ncid_a, ncid_b) whose encoded rows agree in all six digests."""
     a, b = _owners(spark, folder)
     return link(encoded_clean(a), encoded_clean(b), ID_COLUMN, ID_COLUMN, ATTRIBUTES, compact=True)
 
 
+def link_encoded_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """The linked pairs of both owners, written as the named result that each of them downloads."""
+    return publish(linked_pairs(spark, folder), "linked-pairs")
+
+
 def link_on_subset(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct id pairs agreeing on last_name, first_name and birth_age only."""
     a, b = _owners(spark, folder)
@@ -41,17 +44,14 @@ def link_on_subset(spark: SparkSession, folder: str) -> DataFrame:
 def protocol_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Whole protocol for owner A: encode both with decoys, link, release A's linked real rows.
 
-    Each owner encodes with its own decoys (noise 10). The link pairs rows on
-    all six digests; pairs with a decoy on either side are dropped, and A
+    Each owner encodes with its own decoys (noise 10), drawn from a fresh seed. Decoys take part in the link on all
+    six digests; then pairs with a decoy on either side are dropped, and A
     releases each of its real rows that kept a partner, as one CSV file.
     """
-    a, b = _owners(spark, folder)
-    enc_a = encode(a, ID_COLUMN, ATTRIBUTES, noise=10, seed=SEED_A, sort=False)
-    enc_b = encode(b, ID_COLUMN, ATTRIBUTES, noise=10, seed=SEED_B, sort=False)
-    folder = run_folder(spark, "release")
-    released = agreeing_rows(remove_decoys(enc_a, ID_COLUMN), remove_decoys(enc_b, ID_COLUMN), ATTRIBUTES)
-    released = released.select(ID_COLUMN, *ATTRIBUTES).checkpoint()
-    write_single_csv(released, folder)
+    enc_a, enc_b = (encode(owner, ID_COLUMN, ATTRIBUTES, noise=10, sort=False) for owner in _owners(spark, folder))
+    linked = rows_with_partners(enc_a, enc_b, ATTRIBUTES, is_real_id(F.col(ID_COLUMN)))
+    released = remove_decoys(linked.where("real_partner"), ID_COLUMN).select(ID_COLUMN, *ATTRIBUTES).checkpoint()
+    write_single_csv(released, run_folder(spark, "release"))
     return released
 
 
@@ -62,7 +62,7 @@ def _clean_ids(df: DataFrame) -> DataFrame:
 def link_quality_by_ncid(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of all-attribute linkage against shared registry ids."""
     a, b = _owners(spark, folder)
-    pairs = link_encoded_owners(spark, folder)
+    pairs = linked_pairs(spark, folder)
     shared = _clean_ids(a).join(_clean_ids(b), ID_COLUMN, "inner")
     links = pairs.agg(
         F.count(F.lit(1)).alias("linked_pairs"), F.count_if(F.col("ncid_a") == F.col("ncid_b")).alias("true_links")
@@ -119,7 +119,7 @@ def top_blocking_codes(spark: SparkSession, folder: str) -> DataFrame:
 def owner_overlap_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows of each owner, linked pairs, and distinct ids of each side in them."""
     a, b = _owners(spark, folder)
-    pairs = link_encoded_owners(spark, folder)
+    pairs = linked_pairs(spark, folder)
     row = one_row(
         [
             a.select(ID_COLUMN, *ATTRIBUTES).dropna().agg(F.count(F.lit(1)).alias("clean_a")),
@@ -177,6 +177,47 @@ def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _agreement_keys(coded: DataFrame) -> DataFrame:
+    """Seven keys for each distinct row: all six codes, and the codes without each one in turn."""
+    keys = [
+        F.struct(F.lit(left_out or "").alias("left_out"), F.array(*[F.col(c) for c in ATTRIBUTES if c != left_out]).alias("codes"))
+        for left_out in [None, *ATTRIBUTES]
+    ]
+    return coded.distinct().select(ID_COLUMN, F.explode(F.array(*keys)).alias("key"))
+
+
+def _best_partners(own: DataFrame, other: DataFrame) -> DataFrame:
+    """For each id of ``own``: its highest agreement with an id of ``other``, and that partner if there is only one.
+
+    A group of equal keys is known by its smallest and largest id: they differ exactly when it holds several.
+    """
+    groups = other.groupBy("key").agg(F.min(ID_COLUMN).alias("low"), F.max(ID_COLUMN).alias("high"))
+    full = F.col("key.left_out") == ""
+    best = own.join(groups, "key").groupBy(ID_COLUMN).agg(
+        F.min(F.when(full, F.col("low"))).alias("low_all"),
+        F.max(F.when(full, F.col("high"))).alias("high_all"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+    all_agree = F.col("low_all").isNotNull()
+    low = F.when(all_agree, F.col("low_all")).otherwise(F.col("low"))
+    high = F.when(all_agree, F.col("high_all")).otherwise(F.col("high"))
+    agreeing = F.when(all_agree, F.lit(len(ATTRIBUTES))).otherwise(F.lit(len(ATTRIBUTES) - 1))
+    return best.where(low == high).select(ID_COLUMN, low.alias("partner"), agreeing.cast("int").alias("agreeing"))
+
+
+def best_match_links(spark: SparkSession, folder: str) -> DataFrame:
+    """One-to-one links of ids that agree in five or six attributes, each being the other's only best partner.
+
+    No candidate pairs are formed: every id learns its best partner from the smallest and largest id of the groups it
+    belongs to, so a group of any size costs one row a member.
+    """
+    a, b = (_agreement_keys(coded_clean(owner)) for owner in _owners(spark, folder))
+    best_a = _best_partners(a, b).select(F.col(ID_COLUMN).alias("ncid_a"), F.col("partner").alias("ncid_b"), "agreeing")
+    best_b = _best_partners(b, a).select(F.col("partner").alias("ncid_a"), F.col(ID_COLUMN).alias("ncid_b"))
+    return best_a.join(best_b, ["ncid_a", "ncid_b"]).select("ncid_a", "ncid_b", "agreeing")
+
+
 def _codes_per_id(df: DataFrame, name: str) -> DataFrame:
     cells = long_cells(df.select(ID_COLUMN, *ATTRIBUTES), ATTRIBUTES, "attribute", "code")
     return cells.groupBy("attribute", "code").agg(F.count(F.lit(1)).alias(name))

@@ -201,18 +201,18 @@ FROM c
 
 _DQ_FIELD = '"(?:[^"]|"")*"(?:[^,"][^,]*)?|[^",][^,]*|'
 PARSE_CTE = f"""{HEADERS_CTE},
-d AS (SELECT file_name, line_no, {_NO_CR.format(x='line')} AS t FROM upload_lines WHERE line_no > 1),
-dl AS (SELECT d.file_name, d.line_no, d.t, h.header,
+d AS (SELECT file_name, line_no, uploaded_at, {_NO_CR.format(x='line')} AS t FROM upload_lines WHERE line_no > 1),
+dl AS (SELECT d.file_name, d.line_no, d.uploaded_at, d.t, h.header,
          regexp_full_match(d.t, '(?:{_DQ_FIELD})(?:,(?:{_DQ_FIELD}))*') AS well_quoted
        FROM d JOIN h USING (file_name) WHERE d.t <> ''),
 fl AS (SELECT *, CASE WHEN well_quoted THEN regexp_extract_all(',' || t, ',({_DQ_FIELD})', 1) END AS fields FROM dl),
-ok AS (SELECT file_name, line_no, header,
+ok AS (SELECT file_name, line_no, uploaded_at, header,
          list_transform(fields, lambda f: nullif(CASE WHEN starts_with(f, '"')
            THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)"', 1), '""', '"') || regexp_extract(f, '^"(?:[^"]|"")*"(.*)$', 1)
            ELSE f END, '')) AS vals
        FROM fl WHERE well_quoted AND len(fields) = len(header)),
 parsed AS (SELECT file_name, CAST(line_no AS INTEGER) AS line_no, vals[list_position(header, 'NCID')] AS ncid,
-  {', '.join(f"vals[list_position(header, '{a}')] AS {a}" for a in ATTRIBUTES)}, header FROM ok)"""
+  {', '.join(f"vals[list_position(header, '{a}')] AS {a}" for a in ATTRIBUTES)}, header, uploaded_at FROM ok)"""
 
 PARSE_UPLOAD_FILES = f"WITH {PARSE_CTE} SELECT file_name, line_no, ncid, {ATTRS} FROM parsed"
 
@@ -471,3 +471,43 @@ WITH {_LATEST}, held AS (
 SELECT owners, count(*) AS people
 FROM (SELECT list_sort(list(DISTINCT owner_code)) AS owners FROM held GROUP BY {ATTRS}) GROUP BY owners
 """
+
+_NEWEST = "(PARTITION BY ncid ORDER BY uploaded_at, file_name, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+MERGE_UPLOADED_REGISTERS = f"""
+WITH {PARSE_CTE},
+n AS (SELECT DISTINCT ncid, {', '.join(f'last_value({a} IGNORE NULLS) OVER {_NEWEST} AS {a}' for a in ATTRIBUTES)} FROM parsed WHERE ncid IS NOT NULL),
+f AS (SELECT ncid, count(DISTINCT file_name) AS files, max(uploaded_at) AS last_uploaded FROM parsed GROUP BY ncid)
+SELECT n.*, files, last_uploaded FROM n JOIN f USING (ncid)
+"""
+
+LINK_PARTNER_SUBMISSIONS = f"""
+WITH {_LATEST}, r AS (SELECT * FROM latest WHERE ncid <> {MARKER})
+SELECT DISTINCT a.owner_code, a.ncid, b.owner_code AS partner_code, b.ncid AS partner_ncid
+FROM r a JOIN r b ON a.owner_code <> b.owner_code AND {_JOIN_ALL}
+"""
+
+_AGREEING = " + ".join(f"CAST(a.{c} = b.{c} AS INTEGER)" for c in ATTRIBUTES)
+_FIVE_OF_SIX = " UNION ALL ".join(
+    f"SELECT a.ncid AS ncid_a, b.ncid AS ncid_b, {_AGREEING} AS n FROM a JOIN b ON "
+    + " AND ".join(f"a.{c} = b.{c}" for c in ATTRIBUTES if c != left_out)
+    for left_out in ATTRIBUTES
+)
+BEST_MATCH_LINKS = f"""
+WITH a AS ({_encoded_clean('people_a')}), b AS ({_encoded_clean('people_b')}),
+c AS (SELECT ncid_a, ncid_b, max(n) AS agreeing FROM ({_FIVE_OF_SIX}) GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY ncid_a ORDER BY agreeing DESC) AS ra, rank() OVER (PARTITION BY ncid_b ORDER BY agreeing DESC) AS rb,
+  count(*) OVER (PARTITION BY ncid_a, agreeing) AS na, count(*) OVER (PARTITION BY ncid_b, agreeing) AS nb FROM c)
+SELECT ncid_a, ncid_b, CAST(agreeing AS INTEGER) AS agreeing FROM r WHERE ra = 1 AND rb = 1 AND na = 1 AND nb = 1
+"""
+
+_SITE_CTE = (PARSE_CTE + ", " + _CHECKS.split(HEADERS_CTE + ",", 1)[1]).replace("upload_lines", "site_lines").replace("encode_requests", "site_requests")
+RELEASE_REQUESTED_SITE_FILES = f"""
+WITH {_SITE_CTE},
+s AS (SELECT *, lower(project_name) AS project, list_filter(fc, lambda c: list_contains(columns, c) AND c <> matching_field) AS attributes FROM v
+  WHERE reason IS NULL QUALIFY row_number() OVER (PARTITION BY lower(project_name), file_name ORDER BY requested_at DESC, request_id DESC) = 1),
+x AS (SELECT s.project, s.file_name, CAST(ok.line_no AS INTEGER) AS line_no, s.request_id, ok.vals[list_position(ok.header, s.matching_field)] AS id,
+  s.attributes, list_transform(s.attributes, lambda c: ok.vals[list_position(ok.header, c)]) AS cells FROM s JOIN ok USING (file_name))
+SELECT project, file_name, line_no, request_id, id, attributes, list_transform(cells, lambda u: {dig('u')}) AS digests FROM x
+WHERE id <> {MARKER} AND len(list_filter(cells, lambda u: u IS NULL)) = 0
+AND EXISTS (SELECT 1 FROM link_results l WHERE lower(l.project_name) = x.project AND l.ncid = x.id)
+"""

@@ -81,10 +81,11 @@ def mixing_sort(spark: SparkSession, folder: str) -> DataFrame:
 def encode_dataset(spark: SparkSession, folder: str, seed: str | None = None) -> DataFrame:
     """The owner's encode job on people_a at noise 10, written as CSV and read back.
 
-    Each run writes a new folder. Decoys and the sort column follow from ``seed``, which is drawn anew unless given, so that nobody can tell decoys apart.
+    The newest run is the current result. Decoys and the sort column follow from ``seed``, which is drawn anew
+    unless given, so that nobody can tell decoys apart.
     """
     encoded = encode(register(spark, folder, "people_a"), ID_COLUMN, ATTRIBUTES, noise=10, seed=seed)
-    out = run_folder(spark, "encoded") + "/results"
+    out = run_folder(spark, "encoded")
     write_csv(encoded, out)
     return read_csv(spark, out, [ID_COLUMN, *ATTRIBUTES])
 

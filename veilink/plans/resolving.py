@@ -30,7 +30,7 @@ def project_links(links: DataFrame, project: str) -> DataFrame:
 
 def resolve_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Owner A's encoded clean rows linked in project 'Harbor Study', as one CSV release."""
-    target = f"{run_folder(spark, 'matched')}/{PROJECT.lower()}"
+    target = run_folder(spark, f"matched/{PROJECT.lower()}")
     clean = clean_rows(register(spark, folder, "people_a"), ID_COLUMN, ATTRIBUTES)
     links = project_links(_links(spark, folder), PROJECT)
     matched = resolve(clean, links, ID_COLUMN, ID_COLUMN, how="semi", complete=True)

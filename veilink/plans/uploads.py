@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from veilink.operators.decoys import code_of_draw, decoy_draw
-from veilink.operators.encoding import encode_attributes
-from veilink.schema import ATTRIBUTES, DECOY_MARKER, STANDARD_HEADER, read_table
-from veilink.session import run_folder
+from veilink.functions.digest import digest
+from veilink.functions.phonetic import code_of_folded, fold_accents
+from veilink.operators.columns import int_div
+from veilink.operators.decoys import code_of_draw, decoy_budget as budget_of, decoy_draw, new_seed, remove_decoys
+from veilink.plans.common import is_real_id, lower_project
+from veilink.schema import ATTRIBUTES, DECOY_MARKER, ID_COLUMN, read_table
+from veilink.session import checkpoint_root
 from veilink.sources import uploads as up
+from veilink.sources.results import publish
 
 # Rows of decoys generated per task when a request's budget is expanded.
 DECOY_CHUNK = 1 << 16
-# Seed of the decoy draws; each request derives its own from it.
-REQUEST_SEED = "requests"
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +34,12 @@ def upload_schema_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Well-formed data lines of every upload as person rows, by each file's own header."""
-    return up.parse_upload_lines(_lines(spark, folder))
+    """Well-formed data lines of every upload as person rows, by each file's own header.
+
+    The rows and, apart from them, the lines that do not parse are written as named results.
+    """
+    publish(up.quarantine_upload_lines(_lines(spark, folder)), "quarantined-lines")
+    return publish(up.parse_upload_lines(_lines(spark, folder)), "uploaded-people")
 
 
 def quarantine_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,38 +74,46 @@ def validate_encode_requests(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
-def _null_masks(lines: DataFrame) -> DataFrame:
-    """Per file and pattern of missing fields, the number of well-formed lines with it."""
-    fields = up.parsed_fields(lines)
-    mask = F.transform(F.col("values"), lambda v: v.isNull())
-    return fields.groupBy("file_name", "header", mask.alias("mask")).agg(F.count(F.lit(1)).alias("lines"))
-
-
-def _chosen(columns: Column, matching_field: Column) -> Column:
-    return F.array_union(F.array(matching_field), columns)
+def accepted_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Accepted requests; ``id_at`` and ``at`` are the places of the id and the attributes among the file's cells."""
+    names, id_name = F.col("file_columns"), F.col("matching_field")
+    attributes = F.filter(F.array_distinct(names), lambda c: F.array_contains(F.col("columns"), c) & (c != id_name))
+    return (
+        request_checks(requests, lines)
+        .where(F.col("reason").isNull())
+        .withColumn("attributes", attributes)
+        .select(
+            "request_id",
+            "requested_at",
+            F.lower("project_name").alias("project"),
+            "file_name",
+            "noise",
+            "attributes",
+            F.array_position(names, id_name).cast("int").alias("id_at"),
+            F.transform("attributes", lambda c: F.array_position(names, c).cast("int")).alias("at"),
+        )
+    )
 
 
-def accepted_budgets(requests: DataFrame, lines: DataFrame) -> DataFrame:
+def decoy_budgets(accepted: DataFrame, cells: DataFrame) -> DataFrame:
     """Clean row count and decoy budget of every accepted request.
 
     Lines are first reduced to counts per file and pattern of missing
-    fields, so a request is checked against a handful of patterns, not
+    cells, so a request is checked against a handful of patterns, not
     against every line of its file.
     """
-    accepted = request_checks(requests, lines).where(F.col("reason").isNull())
-    masks = _null_masks(lines)
-    chosen = _chosen(F.col("columns"), F.col("matching_field"))
-    clean = F.forall(
-        chosen, lambda c: ~F.coalesce(F.get(F.col("mask"), F.array_position(F.col("header"), c).cast("int") - 1), F.lit(True))
-    )
+    missing = F.transform("cells", lambda v: v.isNull())
+    masks = cells.groupBy("file_name", missing.alias("mask")).agg(F.count(F.lit(1)).alias("lines"))
+    lacks = F.exists(F.array_append("at", F.col("id_at")), lambda p: F.element_at("mask", p))
     counted = accepted.join(masks, "file_name", "left").groupBy("request_id", "noise").agg(
-        F.coalesce(F.sum(F.when(clean, F.col("lines"))), F.lit(0)).cast("bigint").alias("clean_rows")
-    )
-    return counted.select(
-        "request_id",
-        "clean_rows",
-        F.call_function("div", F.col("clean_rows") * F.col("noise").cast("bigint"), F.lit(100)).cast("bigint").alias("budget"),
+        F.coalesce(F.sum(F.when(~lacks, F.col("lines"))), F.lit(0)).cast("bigint").alias("clean_rows")
     )
+    return counted.select("request_id", "clean_rows", budget_of(F.col("clean_rows"), F.col("noise")).alias("budget"))
+
+
+def accepted_budgets(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Clean row count and decoy budget of every request that passes the checks."""
+    return decoy_budgets(accepted_requests(requests, lines), up.named_cells(lines))
 
 
 def request_decoy_budgets(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,100 +121,105 @@ def request_decoy_budgets(spark: SparkSession, folder: str) -> DataFrame:
     return accepted_budgets(read_table(spark, folder, "encode_requests"), _lines(spark, folder))
 
 
-ENCODED_REQUEST_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("id_value", T.StringType()),
-        *[T.StructField(a, T.StringType()) for a in ATTRIBUTES],
-        T.StructField("project", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-    ]
-)
+def digests_of(cells: Column) -> Column:
+    """The digest of every cell of an array; a null cell stays null."""
+    return F.transform(F.transform(F.transform(cells, fold_accents), code_of_folded), digest)
+
 
+def encode_accepted(accepted: DataFrame, lines: DataFrame, seed: str | None = None) -> DataFrame:
+    """Encoded rows of accepted requests: the clean rows of their files plus their decoys.
 
-def encode_requests(requests: DataFrame, lines: DataFrame, seed: str = REQUEST_SEED) -> DataFrame:
-    """Encoded rows of every accepted request: real rows of its file plus its decoys.
+    ``id`` is the request's matching field in clear; ``digests`` holds one
+    digest for each name in ``attributes``, which are all other columns that the request chose. Decoy
+    rows have no ``line_no`` and carry the marker and hashed random codes, drawn per request from ``seed``
+    (a fresh one unless given).
 
-    ``id_value`` is the request's matching field in clear; each standard
-    attribute the request chose holds its digest, the others are null.
-    Decoy rows carry the marker and hashed random codes; each request draws
-    from its own seed. Budgets are expanded in two steps (chunks, then rows),
-    so a request with a huge budget is spread over many tasks.
+    Every line of a requested file is parsed and encoded once, however many
+    requests name the file. Budgets are expanded in two steps (chunks, then
+    rows), so a request with a huge budget is spread over many tasks.
     """
-    accepted = request_checks(requests, lines).where(F.col("reason").isNull()).select(
-        "request_id", "project_name", "file_name", "matching_field", "columns"
-    )
-    value = lambda name: F.get(F.col("values"), F.array_position(F.col("header"), name).cast("int") - 1)
-    # Each line of a requested file is encoded once, however many requests
-    # name the file; requests then pick their columns from the encoded line.
-    requested = up.parsed_fields(lines).join(accepted.select("file_name").distinct(), "file_name", "left_semi")
-    encoded_lines = encode_attributes(
-        requested.select(
-            "file_name",
-            F.col("line_no").cast("int").alias("line_no"),
-            "header",
-            "values",
-            *[value(F.lit(a)).alias(a) for a in ATTRIBUTES],
-        ),
-        ATTRIBUTES,
-    )
-    rows = accepted.join(encoded_lines, "file_name", "inner")
-    chosen = _chosen(F.col("columns"), F.col("matching_field"))
-    clean = F.forall(chosen, lambda c: value(c).isNotNull())
-    picked = lambda a: F.array_contains(F.col("columns"), F.lit(a)) & (F.col("matching_field") != F.lit(a))
-    real = rows.where(clean).select(
-        "request_id",
+    checkpoint_root(lines.sparkSession)
+    accepted = accepted.checkpoint()
+    wanted = up.named_cells(lines).join(accepted.select("file_name").distinct(), "file_name", "left_semi")
+    encoded = wanted.withColumn("all_digests", digests_of(F.col("cells"))).checkpoint()
+    request = ["request_id", "project", "file_name"]
+    real = accepted.join(encoded, "file_name").select(
+        *request,
         "line_no",
-        value(F.col("matching_field")).alias("id_value"),
-        *[F.when(picked(a), F.col(a)).alias(a) for a in ATTRIBUTES],
-        F.lower(F.col("project_name")).alias("project"),
-        "file_name",
+        F.element_at("cells", F.col("id_at")).alias("id"),
+        "attributes",
+        F.transform("at", lambda p: F.element_at("all_digests", p)).alias("digests"),
     )
-    budgets = accepted_budgets(requests, lines).join(accepted, "request_id")
-    chunks = budgets.where(F.col("budget") > 0).select(
-        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.call_function("div", F.col("budget") - 1, F.lit(DECOY_CHUNK)))).alias("chunk")
-    ).repartition("request_id", "chunk")
+    real = real.where(F.col("id").isNotNull() & ~F.exists("digests", lambda d: d.isNull()))
+    budgets = decoy_budgets(accepted, encoded).where(F.col("budget") > 0).join(accepted, "request_id")
+    last_chunk = int_div(F.col("budget") - 1, F.lit(DECOY_CHUNK))
+    chunks = budgets.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
     start = F.col("chunk") * DECOY_CHUNK
     stop = F.least(F.col("budget"), start + DECOY_CHUNK) - 1
-    draws = chunks.select("*", F.explode(F.sequence(start, stop)).alias("i"))
-    rseed = F.concat_ws("|", F.lit(seed), F.col("request_id").cast("string"))
-    # Draws first, codes in the next projection: each draw is hashed once.
-    drawn = draws.select(
-        "request_id",
-        "columns",
-        "matching_field",
-        "project_name",
-        "file_name",
-        *[F.when(picked(a), decoy_draw(rseed, a, F.col("i"))).alias(a) for a in ATTRIBUTES],
-    )
-    decoys = drawn.select(
-        "request_id",
+    rows = chunks.repartition("request_id", "chunk").withColumn("row", F.explode(F.sequence(start, stop)))
+    own_seed = F.concat_ws("|", F.lit(seed or new_seed()), F.col("request_id").cast("string"))
+    draws = F.transform("attributes", lambda name: decoy_draw(own_seed, name, F.col("row")))
+    decoys = rows.select(
+        *request,
         F.lit(None).cast("int").alias("line_no"),
-        F.lit(DECOY_MARKER).alias("id_value"),
-        *[F.sha2(code_of_draw(F.col(a)), 256).alias(a) for a in ATTRIBUTES],
-        F.lower(F.col("project_name")).alias("project"),
-        "file_name",
+        F.lit(DECOY_MARKER).alias("id"),
+        "attributes",
+        F.transform(draws, lambda h: digest(code_of_draw(h))).alias("digests"),
     )
     return real.unionByName(decoys)
 
 
-def run_encode_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every accepted request's file; one table per project and file, read back.
+def encode_requests(requests: DataFrame, lines: DataFrame, seed: str | None = None) -> DataFrame:
+    """Encoded rows of every request that passes the checks."""
+    return encode_accepted(accepted_requests(requests, lines), lines, seed)
 
-    Within each table rows are sorted on a digest column, so decoys and real
-    rows are interleaved and file order reveals nothing.
+
+def publish_encoded(encoded: DataFrame, name: str) -> DataFrame:
+    """Write one encoded table per project and file, replacing the last ones.
+
+    Rows are sorted on their digests, so decoys and real rows are interleaved and file order reveals nothing.
     """
+    return publish(encoded.orderBy("project", "file_name", "digests", "id"), name, by=["project", "file_name"])
+
+
+def run_encode_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every accepted request's file with all columns it chose; one table per project and file."""
     encoded = encode_requests(read_table(spark, folder, "encode_requests"), _lines(spark, folder))
-    first_attr = F.coalesce(*[F.col(a) for a in ATTRIBUTES], F.col("id_value"))
-    out = run_folder(spark, "encoded-requests")
-    (
-        encoded.orderBy("project", "file_name", first_attr, "id_value")
-        .write.mode("overwrite")
-        .partitionBy("project", "file_name")
-        .parquet(out)
+    return publish_encoded(encoded, "encoded-requests")
+
+
+def release_requested_site_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode the files that sites asked for and release the rows linked in each project, never decoys.
+
+    Per project and file the newest accepted request stands. Refused requests, encoded tables and releases are
+    each written as a named result; a release is one folder per lower-cased project.
+    """
+    requests, lines = read_table(spark, folder, "site_requests"), read_table(spark, folder, "site_lines")
+    refused = request_checks(requests, lines).where(F.col("reason").isNotNull())
+    publish(refused.select("request_id", "reason"), "refused-site-requests")
+    accepted = accepted_requests(requests, lines)
+    newest = F.max_by(F.struct(*accepted.columns), F.struct("requested_at", "request_id"))
+    standing = accepted.groupBy("project", "file_name").agg(newest.alias("r")).select("r.*")
+    encoded = publish_encoded(encode_accepted(standing, lines), "encoded-site-files")
+    links = read_table(spark, folder, "link_results").where(is_real_id(F.col(ID_COLUMN)))
+    linked = links.select(lower_project(F.col("project_name")).alias("project"), F.col(ID_COLUMN).alias("id")).distinct()
+    released = remove_decoys(encoded, "id").join(linked, ["project", "id"], "left_semi")
+    columns = ["project", "file_name", "line_no", "request_id", "id", "attributes", "digests"]
+    return publish(released.select(columns), "released-site-files", by=["project"])
+
+
+def merge_uploaded_registers(spark: SparkSession, folder: str) -> DataFrame:
+    """All uploaded files as one register with one row per id: each attribute's newest known value.
+
+    Maxima are combined before the shuffle, so an id repeated in many files costs one row per task.
+    """
+    rows = up.parse_upload_lines(_lines(spark, folder), keep=("uploaded_at",)).where(F.col(ID_COLUMN).isNotNull())
+    age = F.struct("uploaded_at", "file_name", "line_no")
+    newest = [F.max_by(a, F.when(F.col(a).isNotNull(), age)).alias(a) for a in ATTRIBUTES]
+    merged = rows.groupBy(ID_COLUMN).agg(
+        *newest, F.count_distinct("file_name").alias("files"), F.max("uploaded_at").alias("last_uploaded")
     )
-    return spark.read.schema(ENCODED_REQUEST_SCHEMA).parquet(out)
+    return merged.select(ID_COLUMN, *ATTRIBUTES, "files", "last_uploaded")
 
 
 def encode_requests_by_project(spark: SparkSession, folder: str) -> DataFrame:

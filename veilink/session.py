@@ -8,6 +8,7 @@ folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,5 +44,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder for one run of the job ``name``."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    """A new, unused folder for one run of the job ``name``; later runs sort after earlier ones."""
+    return f"{checkpoint_root(spark)}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex}"

@@ -105,7 +105,7 @@ def data_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> Data
     every quote closes; ``fields`` holds the raw fields of well-quoted lines.
     """
     body = lines.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", strip_carriage_return(F.col("line")).alias("text")
+        "file_name", "line_no", "uploaded_at", strip_carriage_return(F.col("line")).alias("text")
     ).where(F.col("text") != "")
     head = known_headers if known_headers is not None else headers(lines)
     parsed = body.join(head, "file_name", "inner")
@@ -113,6 +113,7 @@ def data_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> Data
     return parsed.select(
         "file_name",
         "line_no",
+        "uploaded_at",
         "text",
         "header",
         well.alias("well_quoted"),
@@ -124,30 +125,35 @@ def _by_name(header: Column, values: Column, name: str) -> Column:
     return F.get(values, F.array_position(header, F.lit(name)).cast("int") - 1)
 
 
-def parse_upload_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
+def parse_upload_lines(lines: DataFrame, known_headers: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Well-formed data lines as person rows, each field taken by its header name.
 
     ``NCID`` gives ``ncid``; an attribute the header lacks is null. The
-    row-number field is discarded. Repeated lines stay repeated.
+    row-number field is discarded. Repeated lines stay repeated. ``keep`` may
+    add the lines' ``uploaded_at``.
     """
-    dl = data_lines(lines, known_headers)
-    ok = dl.where(F.col("well_quoted") & (F.size("fields") == F.size("header")))
-    values = ok.select(
-        "file_name", "line_no", "header", F.transform("fields", field_value).alias("values")
-    )
+    values = parsed_fields(lines, known_headers)
     names = [("NCID", ID_COLUMN)] + [(a, a) for a in ATTRIBUTES]
     return values.select(
         "file_name",
         F.col("line_no").cast("int").alias("line_no"),
+        *keep,
         *[_by_name(F.col("header"), F.col("values"), h).alias(out) for h, out in names],
     )
 
 
-def parsed_fields(lines: DataFrame) -> DataFrame:
+def parsed_fields(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
     """Well-formed data lines with their header and all field values (empty as null)."""
-    dl = data_lines(lines)
+    dl = data_lines(lines, known_headers)
     ok = dl.where(F.col("well_quoted") & (F.size("fields") == F.size("header")))
-    return ok.select("file_name", "line_no", "header", F.transform("fields", field_value).alias("values"))
+    return ok.select("file_name", "line_no", "uploaded_at", "header", F.transform("fields", field_value).alias("values"))
+
+
+def named_cells(lines: DataFrame) -> DataFrame:
+    """Well-formed data lines as ``cells``: the values of the columns that ``upload_catalog`` lists, in its order."""
+    unnamed_first = F.element_at("header", 1) == ""
+    cells = F.when(unnamed_first, F.slice("values", 2, 1 << 30)).otherwise(F.col("values"))
+    return parsed_fields(lines).select("file_name", F.col("line_no").cast("int").alias("line_no"), cells.alias("cells"))
 
 
 def quarantine_upload_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
