@@ -1,12 +1,17 @@
 """Streams fed in several arrivals, stopped and restarted, end where one batch run ends."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import bag
 from veilink.plans import reference_sql
-from veilink.streaming.links import count_daily_links, daily_counts, ingest_links, link_table
-from veilink.streaming.runner import landing_stream
+from veilink.plans.common import encoded_clean
+from veilink.schema import ATTRIBUTES, ID_COLUMN
+from veilink.streaming.inbox import QUARANTINE_SCHEMA, quarantine_stream
+from veilink.streaming.links import RELEASE_SCHEMA, count_daily_links, daily_counts, ingest_links, link_table, release_on_arrival, store_register
+from veilink.streaming.runner import landing_stream, last_batch, read_batches
 from veilink.streaming.uploads import encode_uploads, encoded_uploads
 from helpers import duck_rows
 
@@ -32,7 +37,7 @@ def test_link_streams_resume(spark, data_dir, scratch_dir, which):
     landing = f"{scratch_dir}/landing"
     staged = _stage(spark, data_dir, "link_results", "received_at", 3, f"{scratch_dir}/stage")
     out, cp = f"{scratch_dir}/out", f"{scratch_dir}/cp"
-    run = ingest_links if which == "ingest" else count_daily_links
+    run = partial(ingest_links, snapshot_every=2) if which == "ingest" else count_daily_links
     for k, src in enumerate(staged):
         _arrive(spark, src, landing, "link_results", k)
         run(landing_stream(spark, landing, "link_results", max_files=1), out, cp)
@@ -40,6 +45,8 @@ def test_link_streams_resume(spark, data_dir, scratch_dir, which):
     run(landing_stream(spark, landing, "link_results", max_files=1), out, cp)
     got = link_table(spark, out) if which == "ingest" else daily_counts(spark, out)
     name = "INGEST_LINK_RESULTS" if which == "ingest" else "DAILY_LINK_COUNTS_STREAM"
+    if which == "ingest":
+        assert last_batch(spark, f"{out}_snapshots") == 1
     cols, expected = duck_rows(f"{data_dir}/sf0.001", getattr(reference_sql, name))
     assert got.columns == cols
     assert bag(got.collect()) == bag(expected)
@@ -59,3 +66,26 @@ def test_upload_stream_waits_for_headers(spark, data_dir, scratch_dir):
     cols, expected = duck_rows(f"{data_dir}/sf0.001", reference_sql.ENCODE_INCREMENTAL_UPLOADS)
     assert got.columns == cols
     assert bag(got.collect()) == bag(expected)
+
+
+def test_releases_resume_without_repeats(spark, data_dir, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    staged = _stage(spark, data_dir, "link_results", "received_at", 3, f"{scratch_dir}/stage")
+    people = spark.read.parquet(f"{data_dir}/sf0.001/people_a.parquet")
+    register = store_register(encoded_clean(people), f"{scratch_dir}/register")
+    for k, src in enumerate(staged):
+        _arrive(spark, src, landing, "link_results", k)
+        release_on_arrival(landing_stream(spark, landing, "link_results"), register, f"{scratch_dir}/out", f"{scratch_dir}/cp")
+    got = read_batches(spark, f"{scratch_dir}/out", RELEASE_SCHEMA).select("project", ID_COLUMN, *ATTRIBUTES)
+    _, expected = duck_rows(f"{data_dir}/sf0.001", reference_sql.STREAM_RESOLVE_ON_ARRIVAL)
+    assert bag(got.collect()) == bag(expected)
+
+
+def test_inbox_check_resumes_without_repeats(spark, data_dir, scratch_dir):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    for k, src in enumerate(_stage(spark, data_dir, "encoded_inbox", "received_at", 2, f"{scratch_dir}/stage")):
+        _arrive(spark, src, landing, "encoded_inbox", k)
+        quarantine_stream(landing_stream(spark, landing, "encoded_inbox"), out, f"{scratch_dir}/passed", f"{scratch_dir}/cp")
+    got = read_batches(spark, out, QUARANTINE_SCHEMA).drop("batch_id")
+    _, expected = duck_rows(f"{data_dir}/sf0.001", reference_sql.STREAM_QUARANTINE_INBOX)
+    assert bag(got.collect()) == bag(expected)
