@@ -178,12 +178,15 @@ def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _agreement_keys(coded: DataFrame) -> DataFrame:
-    """Seven keys for each distinct row: all six codes, and the codes without each one in turn."""
+    """Seven keys for each distinct row: all six codes (``0|...``), and the codes without each one in turn.
+
+    Codes have four characters or none, so different codes stay different when joined.
+    """
     keys = [
-        F.struct(F.lit(left_out or "").alias("left_out"), F.array(*[F.col(c) for c in ATTRIBUTES if c != left_out]).alias("codes"))
-        for left_out in [None, *ATTRIBUTES]
+        F.concat_ws("|", F.lit(str(i)), *[F.col(c) for c in ATTRIBUTES if c != left_out])
+        for i, left_out in enumerate([None, *ATTRIBUTES])
     ]
-    return coded.distinct().select(ID_COLUMN, F.explode(F.array(*keys)).alias("key"))
+    return coded.distinct().checkpoint().select(ID_COLUMN, F.explode(F.array(*keys)).alias("key"))
 
 
 def _best_partners(own: DataFrame, other: DataFrame) -> DataFrame:
@@ -192,7 +195,7 @@ def _best_partners(own: DataFrame, other: DataFrame) -> DataFrame:
     A group of equal keys is known by its smallest and largest id: they differ exactly when it holds several.
     """
     groups = other.groupBy("key").agg(F.min(ID_COLUMN).alias("low"), F.max(ID_COLUMN).alias("high"))
-    full = F.col("key.left_out") == ""
+    full = F.col("key").startswith("0")
     best = own.join(groups, "key").groupBy(ID_COLUMN).agg(
         F.min(F.when(full, F.col("low"))).alias("low_all"),
         F.max(F.when(full, F.col("high"))).alias("high_all"),
@@ -212,6 +215,7 @@ def best_match_links(spark: SparkSession, folder: str) -> DataFrame:
     No candidate pairs are formed: every id learns its best partner from the smallest and largest id of the groups it
     belongs to, so a group of any size costs one row a member.
     """
+    checkpoint_root(spark)
     a, b = (_agreement_keys(coded_clean(owner)) for owner in _owners(spark, folder))
     best_a = _best_partners(a, b).select(F.col(ID_COLUMN).alias("ncid_a"), F.col("partner").alias("ncid_b"), "agreeing")
     best_b = _best_partners(b, a).select(F.col("partner").alias("ncid_a"), F.col(ID_COLUMN).alias("ncid_b"))
