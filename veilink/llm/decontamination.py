@@ -1,6 +1,7 @@
 """Find benchmark passages in documents by the q-gram lemma and banded alignment.
 
-Texts are compared by their letters and digits alone, in UTF-8, with A-Z in lower case.
+Texts are compared by their letters and digits alone, in UTF-8, without regard to case or to how
+accented letters are composed.
 If a passage of ``m`` bytes occurs in a document with at most ``e`` edits, the two share at least
 ``m + 1 - q * (e + 1)`` q-grams whose places differ by nearly the same offset. So the shared
 q-grams are counted in bands of offsets (diagonals); two neighbouring bands together are
@@ -14,6 +15,7 @@ executors as one index, and every document is compared with every part.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +35,17 @@ _FOUND = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
 
 _LETTERS = np.zeros(256, np.uint8)
 _LETTERS[0x80:] = np.arange(0x80, 0x100)
-for _first, _last, _to in (("0", "9", "0"), ("a", "z", "a"), ("A", "Z", "a")):
-    _LETTERS[ord(_first) : ord(_last) + 1] = np.arange(ord(_last) - ord(_first) + 1) + ord(_to)
+for _first, _last in (("0", "9"), ("a", "z")):
+    _LETTERS[ord(_first) : ord(_last) + 1] = np.arange(ord(_first), ord(_last) + 1)
+
+
+def folded(text: str) -> bytes:
+    """UTF-8 of a text in which letters that differ only in case or composition are the same."""
+    return normalize("NFKC", normalize("NFKC", text).casefold()).encode("utf-8", "replace")
 
 
 def letters_of(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Letters and digits of UTF-8 bytes in lower case, and which bytes they come from."""
+    """Letters and digits of folded UTF-8 bytes, and which bytes they come from."""
     mapped = _LETTERS[raw]
     kept = mapped != 0
     return mapped[kept], kept
@@ -59,7 +66,7 @@ class PassageIndex:
     """Places of all q-grams of some passages, given as (id, text) pairs."""
 
     def __init__(self, passages: list[tuple[int | None, str]]):
-        items = [(i, letters_of(np.frombuffer(t.encode("utf-8", "replace"), np.uint8))[0]) for i, t in passages]
+        items = [(i, letters_of(np.frombuffer(folded(t), np.uint8))[0]) for i, t in passages]
         items = [(i, letters) for i, letters in items if len(letters) >= LEAST_BYTES]
         self.ids = [i for i, _ in items]
         self.letters = [letters for _, letters in items]
@@ -125,7 +132,7 @@ class PassageIndex:
         return int(row.min())
 
     def find(self, raw: np.ndarray, offsets: np.ndarray) -> list[dict[int, int]]:
-        """Passages in each text, with their edits; text ``k`` is ``raw[offsets[k]:offsets[k + 1]]``."""
+        """Passages in each text, with their edits; folded text ``k`` is ``raw[offsets[k]:offsets[k + 1]]``."""
         found = [{} for _ in range(len(offsets) - 1)]
         letters, kept = letters_of(raw)
         if len(letters) < GRAM or not len(self.grams):
@@ -149,14 +156,14 @@ class PassageIndex:
         """Passages found in every text of an Arrow column."""
         batch = batch.cast(pa.large_string())
         offsets = np.frombuffer(batch.buffers()[1], np.int64)[batch.offset : batch.offset + len(batch) + 1]
-        data = batch.buffers()[2]
-        raw = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+        data = memoryview(batch.buffers()[2] or b"")
         rows, start = [], 0
         while start < len(batch):
             end = int(np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, side="right")) - 1
             end = min(max(end, start + 1), len(batch))
-            own = offsets[start : end + 1]
-            for text in self.find(raw[own[0] : own[-1]], own - own[0]):
+            texts = [folded(str(data[a:b], "utf-8", "replace")) for a, b in zip(offsets[start:end], offsets[start + 1 : end + 1])]
+            bounds = np.cumsum([0, *map(len, texts)])
+            for text in self.find(np.frombuffer(b"".join(texts), np.uint8), bounds):
                 rows.append([{"item_id": self.ids[k], "edits": text[k]} for k in sorted(text)])
             start = end
         return pa.array(rows, _FOUND)
