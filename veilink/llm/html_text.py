@@ -7,9 +7,15 @@ tags, classes and ids. A node is important if its content differs from page to p
 * presentation: the entropy, to the base ``m``, of the sequences of child elements that it has.
 
 With ``l`` different layouts, presentation counts ``1 - DAMPING ** l`` and content the rest. What an
-element says about itself (``nav``, ``article``, ``class="cookie-notice"``) is evidence as well: it
-adds 1 for main content and takes 1 off for anything else that is known, and speaks for everything inside.
-Branches whose sum stays below ``LEAST_IMPORTANCE`` are cut from every page of the host.
+element says about itself is evidence as well:
+
+* ``article`` and ``main`` add 1, for everything inside;
+* ``nav``, ``footer`` and the like, and hidden elements, take 1 off, for everything inside;
+* names such as ``class="cookie-notice"`` take ``NAMED`` off. They are often about looks, so content and layout that
+  both differ on every page outweigh them, and an ``article`` or ``main`` inside is judged by entropy alone;
+* a ``form`` counts like a name, but only for the text directly in it, as some sites put whole pages into one.
+
+Nodes whose sum stays below ``LEAST_IMPORTANCE`` are cut from every page of the host.
 """
 
 from __future__ import annotations
@@ -28,8 +34,11 @@ from veilink.session import checkpoint_root
 
 LEAST_IMPORTANCE = 0.3
 DAMPING = 0.9
-# On fewer pages, repeated content shows nothing; such nodes count as important.
+# Comments and advertisements differ from page to page but keep one layout, which gives an entropy of 0.9 at most.
+NAMED = 0.65
+# On fewer pages, repeated content shows nothing, and what elements say decides.
 LEAST_PAGES = 5
+UNKNOWN_ENTROPY = 0.5
 MAX_BROADCAST_NODES = 200_000
 
 _TOKEN = re.compile(
@@ -39,8 +48,8 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++)))?""")
+_NOT_SHOWN = re.compile(r"(?:^|[;\s])display\s*:\s*none", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,7 +62,7 @@ _BLOCKS = _CONTAINERS | frozenset(
     "caption center dd dt figcaption h1 h2 h3 h4 h5 h6 head hr html legend li option p pre summary tbody td tfoot th thead tr".split()
 )
 _OPTIONAL_END = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th", "th": "td th"}
-_OTHER_TAGS = frozenset("aside dialog footer form menu nav".split())
+_OTHER_TAGS = frozenset("aside dialog footer menu nav".split())
 _OTHER_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies copyright disqus dialog footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
@@ -61,41 +70,78 @@ _OTHER_WORDS = frozenset(
     "sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
 _MAIN_TAGS = frozenset(("article", "main"))
+_PAGE_TAGS = frozenset(("html", "body"))
+# What an element says about its text.
+MAIN, UNMARKED, NAMED_OTHER, OTHER = 1, 0, -1, -2
 
 
 @dataclass
 class _Element:
+    """An open element; ``inner`` is the role of unmarked containers in it, ``within`` the main tags around its content."""
+
     tag: str
     node: int
     role: int
+    inner: int = UNMARKED
+    within: frozenset[str] = frozenset()
     children: list[str] = field(default_factory=list)
 
 
 @dataclass
 class Block:
-    """A block of text with its node, the role of the node (1 main, -1 other, 0 unknown)."""
+    """A block of text with its node and the role of the node."""
 
     node: int
     role: int
     text: str
 
 
-def _role(tag: str, attributes: str, parent: int) -> int:
-    """What an element and those around it say about their content."""
-    if parent < 0 or tag in _OTHER_TAGS or (tag == "header" and parent == 0):
-        return -1
-    if "=" in attributes or "hidden" in attributes:
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-        # An article's own header holds its title.
-        words = set(_WORD.findall(names)) - ({"header"} if parent > 0 else set())
-        if (words & _OTHER_WORDS and tag not in ("body", "article", "main")) or _HIDDEN.search(attributes):
-            return -1
-    return 1 if tag in _MAIN_TAGS else parent
+def _attributes(source: str) -> dict[str, str]:
+    """Attributes of a tag by name in lower case; the first of equal names counts."""
+    given: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        given.setdefault(name.lower(), "".join(values))
+    return given
+
+
+def _hidden(given: dict[str, str]) -> bool:
+    return (
+        given.get("hidden", "false").lower() != "false"
+        or given.get("aria-hidden", "").lower() == "true"
+        or bool(_NOT_SHOWN.search(given.get("style", "")))
+    )
+
+
+def _roles(tag: str, given: dict[str, str], parent: _Element) -> tuple[int, int]:
+    """Role of an element's own text and of unmarked containers in it."""
+    outer = parent.inner if tag in _CONTAINERS else parent.role
+    if OTHER in (outer, parent.role) or tag in _OTHER_TAGS or (tag == "header" and not parent.within):
+        return OTHER, OTHER
+    if tag in _PAGE_TAGS:
+        return outer, outer
+    if _hidden(given):
+        return OTHER, OTHER
+    names = f"{given.get('class', '')} {given.get('role', '')}"
+    # Headings and sections have ids as targets of links, which say nothing about their kind.
+    if tag in _CONTAINERS and tag != "section":
+        names += " " + given.get("id", "")
+    words = [set(_WORD.findall(name)) for name in names.lower().split()]
+    if tag in _MAIN_TAGS:
+        if outer >= UNMARKED:
+            return MAIN, MAIN
+        # Single comments and teasers are articles too.
+        single = "article" in parent.within or any(w & _OTHER_WORDS for w in words)
+        return (outer, outer) if single else (UNMARKED, UNMARKED)
+    # An article's own header holds its title.
+    known = _OTHER_WORDS - {"header"} if parent.within else _OTHER_WORDS
+    if any(w and w <= known for w in words):
+        return NAMED_OTHER, NAMED_OTHER
+    return (NAMED_OTHER if tag == "form" else outer), outer
 
 
 def parse_page(html: str) -> tuple[list[Block], dict[int, str]]:
     """Text blocks of a page in order, and the layout (child elements) of every node."""
-    root = _Element("", 0, 0)
+    root = _Element("", 0, UNMARKED)
     stack, blocks, parts, layouts = [root], [], [], {}
 
     def end_block() -> None:
@@ -142,15 +188,19 @@ def parse_page(html: str) -> tuple[list[Block], dict[int, str]]:
                 if stack[i].tag in _CONTAINERS:
                     break
         parent = stack[-1]
-        role = _role(tag, attributes, parent.role)
+        given = _attributes(attributes)
+        role, inner = _roles(tag, given, parent)
         if tag in _CONTAINERS:
-            names = ".".join(sorted(_WORD.findall(" ".join("".join(n) for n in _NAMES.findall(attributes)).lower())))
+            words = _WORD.findall(" ".join(given.get(name, "") for name in ("class", "id", "role")).lower())
             parent.children.append(tag)
-            stack.append(_Element(tag, xxhash.xxh3_64_intdigest(f"{parent.node}/{tag}.{names}.{role}") >> 1, role))
+            node = xxhash.xxh3_64_intdigest(f"{parent.node}/{tag}.{'.'.join(sorted(words))}.{role}") >> 1
+            within = parent.within | {tag} if tag in _MAIN_TAGS else parent.within
+            stack.append(_Element(tag, node, role, inner, within))
         elif tag in _BLOCKS or role != parent.role:
             if tag not in _BLOCKS:
                 end_block()
-            stack.append(_Element(tag, parent.node if role == parent.role else parent.node ^ 1, role))
+            node = parent.node if role == parent.role else parent.node ^ -role
+            stack.append(_Element(tag, node, role, parent.inner if role == parent.role else role, parent.within))
     if at < len(html):
         parts.append(html[at:])
     end_block()
@@ -196,8 +246,9 @@ def site_trees(pages: DataFrame) -> DataFrame:
     presentation = 1 - F.col("layout_logs") / F.col("pages") / log_pages
     content = 1 - F.col("block_logs") / log_pages
     kept = F.pow(F.lit(DAMPING), F.col("kinds"))
-    entropy = F.when(F.col("pages") < LEAST_PAGES, 1.0).otherwise((1 - kept) * presentation + kept * content)
-    return nodes.select("host", "node", "pages", (F.col("role") + entropy).alias("importance"))
+    entropy = F.when(F.col("pages") < LEAST_PAGES, UNKNOWN_ENTROPY).otherwise((1 - kept) * presentation + kept * content)
+    said = F.when(F.col("role") == OTHER, -1.0).when(F.col("role") == NAMED_OTHER, -NAMED).otherwise(F.col("role"))
+    return nodes.select("host", "node", "pages", (said + entropy).alias("importance"))
 
 
 def _main_text(html: Column, cut: Column) -> Column:
