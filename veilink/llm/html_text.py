@@ -9,7 +9,7 @@ tags, classes and ids. A node is important if its content differs from page to p
 With ``l`` different layouts, presentation counts ``1 - DAMPING ** l`` and content the rest. What an
 element says about itself is evidence as well:
 
-* ``article`` and ``main`` add 1, for everything inside;
+* ``article`` and ``main`` add 1 for the text directly in them; unmarked elements inside are judged by entropy;
 * ``nav``, ``footer`` and the like, and hidden elements, take 1 off, for everything inside;
 * names such as ``class="cookie-notice"`` take ``NAMED`` off. They are often about looks, so content and layout that
   both differ on every page outweigh them, and an ``article`` or ``main`` inside is judged by entropy alone;
@@ -128,7 +128,7 @@ def _roles(tag: str, given: dict[str, str], parent: _Element) -> tuple[int, int]
     words = [set(_WORD.findall(name)) for name in names.lower().split()]
     if tag in _MAIN_TAGS:
         if outer >= UNMARKED:
-            return MAIN, MAIN
+            return MAIN, UNMARKED
         # Single comments and teasers are articles too.
         single = "article" in parent.within or any(w & _OTHER_WORDS for w in words)
         return (outer, outer) if single else (UNMARKED, UNMARKED)
