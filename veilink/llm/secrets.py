@@ -4,11 +4,14 @@ Two kinds of spans are reported. Known forms (an assigned password or token, an
 long hexadecimal number) are found by pattern. Other long tokens are put through a battery of
 randomness tests, since generated keys look random and words do not:
 
-* the encoding is inferred from the characters (hexadecimal, base 32 or base 64);
-* chi-squared: the characters must be spread evenly over that alphabet;
-* serial correlation: neighbouring characters must not depend on each other;
-* runs: digits, capitals and small letters must alternate far more often than in names and
-  words, which gives the p-value of the token being ordinary text.
+* the encoding is inferred from the characters (hexadecimal, base 32, small letters with digits, or base 64);
+* characters: a random token uses its alphabet evenly, ordinary text prefers some letters;
+* runs: digits, capitals and small letters alternate as often as the encoding makes them, more often than in words;
+* serial dependence: vowels and consonants alternate less often than in words.
+
+Each test compares how likely the token is as a random one of its encoding and as ordinary text. The chance that
+ordinary text reaches a ratio of R is at most 1 / R, so the product of the three ratios gives one p-value.
+Tokens that cannot be random, as their characters are too uneven or depend on each other, have a p-value of 1.
 
 How many tokens pass by chance depends on how many are tested and on their length. So the
 p-values are compared with a limit that controls the false discovery rate (Benjamini and
@@ -17,6 +20,8 @@ Hochberg) within each class of lengths over the whole corpus.
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +35,18 @@ LONG_TOKEN = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 MIN_ASSIGNED = 12
 FALSE_DISCOVERY_RATE = 0.001
-# How often ordinary names change between digits, capitals, small letters and signs, per character.
-CHANGES_IN_WORDS = 0.15
+# Inferred encodings: pattern, size of the alphabet, how often random tokens change between digits, capitals, small
+# letters and signs, per character, and how often ordinary names of these characters do.
+ENCODINGS = [
+    ("^([0-9a-f]+|[0-9A-F]+)$", 16.0, 0.47, 0.05),
+    ("^[A-Z2-7]+=*$", 32.0, 0.30, 0.05),
+    ("^([0-9a-z]+|[0-9A-Z]+)$", 36.0, 0.40, 0.05),
+    ("", 64.0, 0.62, 0.15),
+]
+# Letters in ordinary text, per thousand.
+LETTERS = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (120, 85, 80, 74, 70, 67, 63, 55, 60, 42, 42, 30, 28, 26, 20, 22, 20, 18, 20, 16, 11, 9, 4, 4, 4, 5)))
+# How often vowels and consonants alternate, per character, in words and in random letters.
+ALTERNATING_WORDS, ALTERNATING_RANDOM = 0.62, 0.31
 # A test of randomness fails beyond this many standard deviations.
 RANDOM_LIMIT = 3.0
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
@@ -85,14 +100,17 @@ def known_secrets(text: Column) -> Column:
     )
 
 
-def _alphabet_size(token: Column) -> Column:
-    """Size of the alphabet of the inferred encoding."""
-    return F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(token.rlike("^[A-Z2-7]+=*$"), 32.0).otherwise(64.0)
+def _by_encoding(token: Column, field: int) -> Column:
+    """A number of ``ENCODINGS`` for the inferred encoding."""
+    chosen = F.lit(ENCODINGS[-1][field])
+    for encoding in reversed(ENCODINGS[:-1]):
+        chosen = F.when(token.rlike(encoding[0]), encoding[field]).otherwise(chosen)
+    return chosen
 
 
 def _spread_evenly(token: Column) -> Column:
     """Chi-squared test: true unless some characters come too often for a random token."""
-    n, symbols = F.length(token), _alphabet_size(token)
+    n, symbols = F.length(token), _by_encoding(token, 1)
     squares = F.aggregate(
         F.array_distinct(F.split(token, "")),
         F.lit(0.0),
@@ -116,26 +134,40 @@ def _uncorrelated(token: Column) -> Column:
 
     def correlation(state: Column) -> Column:
         centre = state["sum"] * state["sum"] / n
-        return (state["products"] - centre) / F.greatest(state["squares"] - centre, F.lit(1e-9))
+        # The last character is followed by the first, so that every place has a neighbour.
+        products = state["products"] + state["last"] * F.instr(F.lit(BASE64), F.substring(token, 1, 1))
+        return (products - centre) / F.greatest(state["squares"] - centre, F.lit(1e-9))
 
     places = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(BASE64), c).cast("double"))
     return F.abs(F.aggregate(places, start, add, correlation)) * F.sqrt(n) <= RANDOM_LIMIT
 
 
-def _changes(token: Column) -> Column:
-    """Runs test: standard deviations by which the token changes its kind of character more often than words do."""
-    runs = F.size(F.regexp_extract_all(token, F.lit("[0-9]+|[a-z]+|[A-Z]+|[^0-9A-Za-z]+"), F.lit(0)))
-    expected = (F.length(token) - 1) * CHANGES_IN_WORDS
-    return (runs - 1.5 - expected) / F.sqrt(expected * (1 - CHANGES_IN_WORDS))
+def _alternation(text: Column, runs: str, random: Column, words: Column) -> Column:
+    """Log-likelihood ratio of the number of runs, random against words, by how often each starts a new run."""
+    changes = F.greatest(F.size(F.regexp_extract_all(text, F.lit(runs), F.lit(0))) - 1, F.lit(0))
+    pairs = F.greatest(F.length(text) - 1, F.lit(0))
+    return changes * F.ln(random / words) + (pairs - changes) * F.ln((1 - random) / (1 - words))
+
+
+def _rare_letters(letters: Column) -> Column:
+    """Log-likelihood ratio of small letters, evenly drawn against ordinary text."""
+    total = sum(LETTERS.values())
+    ratios = F.array(*[F.lit(log(total / 26 / LETTERS[c])) for c in sorted(LETTERS)])
+    return F.aggregate(
+        F.filter(F.split(letters, ""), lambda c: c != ""), F.lit(0.0), lambda state, c: state + F.get(ratios, F.ascii(c) - ord("a"))
+    )
 
 
 def _surprise(token: Column) -> Column:
-    """Minus ten times the decimal logarithm of the p-value, rounded down; 0 if a randomness test fails."""
-    z = _changes(token)
-    # A close approximation of the upper tail of the normal distribution.
-    upper_tail = 1 / (1 + F.exp(F.least(1.5976 * z + 0.070566 * z * z * z, F.lit(600.0))))
-    tested = (z > 0) & _spread_evenly(token) & _uncorrelated(token)
-    return F.when(tested, F.floor(-10 * F.log10(upper_tail)).cast("int")).otherwise(0)
+    """Minus ten times the decimal logarithm of the p-value, rounded down; 0 if the token cannot be random."""
+    letters = F.regexp_replace(F.lower(token), "[^a-z]", "")
+    ratio = (
+        _alternation(token, "[0-9]+|[a-z]+|[A-Z]+|[^0-9A-Za-z]+", _by_encoding(token, 2), _by_encoding(token, 3))
+        + _alternation(letters, "[aeiou]+|[^aeiou]+", F.lit(ALTERNATING_RANDOM), F.lit(ALTERNATING_WORDS))
+        + _rare_letters(letters)
+    )
+    tested = (ratio > 0) & _spread_evenly(token) & _uncorrelated(token)
+    return F.when(tested, F.floor(10 / log(10) * ratio).cast("int")).otherwise(0)
 
 
 def long_tokens(text: Column) -> Column:
