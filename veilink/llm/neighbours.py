@@ -180,7 +180,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, breadth: int = BR
             world, ids = SmallWorld(vectors, links), np.frombuffer(row.ids, np.int64).reshape(row.nodes, -1)
             for query_id, vector in zip(wanted["query_id"], wanted["vector"]):
                 query = np.asarray(vector, np.float32)
-                nodes = world.search(query, breadth)
+                nodes = world.search(query, max(breadth, k + 1))
                 gaps = vectors[nodes].astype(np.float64) - query.astype(np.float64)
                 distance = np.repeat(np.sqrt((gaps * gaps).sum(1)), ids.shape[1])
                 near = ids[nodes].ravel()
