@@ -22,8 +22,14 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays in doubt; set ``lang`` where it is missing."""
-    detected = docs.withColumn("_found", detect_language(F.col("text"), fit_languages(docs)))
+    """Drop documents without letters and those whose language stays in doubt; set ``lang`` where it is missing.
+
+    If no document has a language to learn from, only those without letters are dropped, and ``lang`` stays null.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    detected = docs.withColumn("_found", detect_language(F.col("text"), model))
     sure = (F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
     return detected.where(sure).withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found")
 
