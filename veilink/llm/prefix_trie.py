@@ -65,11 +65,11 @@ def _compacted(edges: DataFrame) -> DataFrame:
     ends = F.array_sort(F.array_union(F.array("low", "high"), F.coalesce("cuts", F.array().cast("array<int>"))))
     bounds = edges.join(cuts, "edge", "left").withColumn("ends", ends)
     pieces = F.transform(F.slice("ends", F.lit(2), F.size("ends") - 1), lambda end, i: F.struct(F.get("ends", i).alias("above"), end.alias("end")))
-    nodes = bounds.select("edge", "keys", F.inline(pieces))
+    nodes = bounds.select("edge", "batch", "keys", F.inline(pieces))
     return nodes.select(
         F.get("keys", handle_depth(F.col("above"), F.col("end")) - 1).alias("handle"),
         F.get("keys", F.col("above")).alias("first"),
-        F.struct("edge", "above", "end", F.slice("keys", F.col("above") + 1, F.col("end") - F.col("above")).alias("part")).alias("node"),
+        F.struct("edge", "batch", "above", "end", F.slice("keys", F.col("above") + 1, F.col("end") - F.col("above")).alias("part")).alias("node"),
     )
 
 
@@ -79,7 +79,7 @@ def _or_own(key: Column) -> Column:
 
 
 def _locate(waiting: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
-    """Where each waiting sequence leaves the trie: ``host`` (an edge) and ``at`` (turns they share)."""
+    """Where each waiting sequence leaves the trie: ``host`` (an edge), its ``host_batch`` and ``at`` (turns they share)."""
     handles = nodes.select(F.col("handle").alias("_probe"), F.col("node").alias("_hit"))
     children = nodes.select(F.col("first").alias("_probe"), F.col("node").alias("_child"))
     found = waiting.withColumn("_above", F.col("at")).withColumn("_end", F.size("keys")).withColumn("_exit", F.lit(None).cast(nodes.schema["node"].dataType))
@@ -95,16 +95,24 @@ def _locate(waiting: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
         )
     # The last node found is left inside it, or at its end for one of its children.
     shared = F.col("_exit.above") + F.size(F.array_intersect("keys", "_exit.part"))
-    found = found.withColumn("at", F.coalesce(shared, "at")).withColumn("host", F.coalesce("_exit.edge", "host"))
+    found = found.withColumn("at", F.coalesce(shared, "at")).withColumns(
+        {"host": F.coalesce("_exit.edge", "host"), "host_batch": F.coalesce("_exit.batch", "host_batch")}
+    )
     at_end = F.col("_exit").isNull() | (F.col("at") == F.col("_exit.end"))
     found = found.withColumn("_probe", _or_own(F.when(at_end, F.get("keys", F.col("at"))))).join(children, "_probe", "left")
     further = F.col("_child.above") + F.size(F.array_intersect("keys", "_child.part"))
-    return found.withColumn("at", F.coalesce(further, "at").cast("int")).withColumn("host", F.coalesce("_child.edge", "host")).select(waiting.columns)
+    return found.withColumns(
+        {
+            "at": F.coalesce(further, "at").cast("int"),
+            "host": F.coalesce("_child.edge", "host"),
+            "host_batch": F.coalesce("_child.batch", "host_batch"),
+        }
+    ).select(waiting.columns)
 
 
 def _insert_all(sequences: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
     """Insert ``sequences`` in batches; returns the edges of each batch and the sequences that end on earlier edges."""
-    waiting = sequences.select("*", F.lit(ROOT).alias("host"), F.lit(0).alias("at"))
+    waiting = sequences.select("*", F.lit(ROOT).alias("host"), F.lit(0).alias("host_batch"), F.lit(0).alias("at"))
     batches, inner = [], []
     while True:
         inner.append(waiting.where(F.col("at") == F.size("keys")))
@@ -112,14 +120,16 @@ def _insert_all(sequences: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]
         chosen = waiting.groupBy(F.get("keys", F.col("at"))).agg(F.min_by("end", F.xxhash64("end")).alias("end"))
         marked = waiting.join(chosen.select("end", F.lit(True).alias("_chosen")), "end", "left").checkpoint()
         edges = marked.where("_chosen").select(
-            F.col("end").alias("edge"), "host", F.col("at").alias("low"), F.size("keys").alias("high"), "keys", "sizes", "n", "conv_id"
+            F.col("end").alias("edge"), F.lit(len(batches) + 1).alias("batch"), "host", "host_batch", F.col("at").alias("low"),
+            F.size("keys").alias("high"), "keys", "sizes", "n", "conv_id",
         )
         batches.append(edges)
         waiting = marked.where(F.col("_chosen").isNull()).drop("_chosen")
         longest = waiting.agg(F.max(F.size("keys"))).first()[0]
         if longest is None:
             return batches, inner
-        waiting = _locate(waiting, _compacted(reduce(DataFrame.unionByName, batches)), longest).checkpoint()
+        nodes = _compacted(reduce(DataFrame.unionByName, batches)).checkpoint()
+        waiting = _locate(waiting, nodes, longest).checkpoint()
 
 
 def _edge_nodes(low: int, keys: list[bytes], sizes: list[int], events: list[dict]) -> list[dict]:
@@ -156,10 +166,11 @@ def expand_edge(low: str, keys: str, sizes: str, events: str) -> Column:
     return nodes(low, keys, sizes, events)
 
 
-def _events(df: DataFrame, edge: str, depth: str, children: int) -> DataFrame:
+def _events(df: DataFrame, edge: str, batch: str, depth: str, children: int) -> DataFrame:
+    """What ends (``children`` is 0) or hangs (1) at a depth of an edge."""
     leaves, saved = ("n_leaves", "saved") if children else (F.lit(0), F.lit(0))
     return df.select(
-        F.col(edge).alias("edge"), F.col(depth).alias("depth"), F.col("n").cast("long").alias("n"), "conv_id",
+        F.col(edge).alias("edge"), F.col(batch).alias("batch"), F.col(depth).alias("depth"), F.col("n").cast("long").alias("n"), "conv_id",
         F.lit(children).cast("long").alias("children"),
         *[(F.col(c) if isinstance(c, str) else c).cast("long").alias(name) for c, name in ((leaves, "leaves"), (saved, "saved"))],
     )
@@ -181,29 +192,31 @@ def conversation_trie(conversations: DataFrame) -> DataFrame:
     sequences = with_keys.groupBy(end.alias("end")).agg(
         F.first("keys").alias("keys"), F.first("sizes").alias("sizes"), F.count(F.lit(1)).alias("n"), F.min("conv_id").alias("conv_id")
     )
-    batches, inner = _insert_all(sequences.checkpoint())
-    own = [_events(edges, "edge", "high", 0) for edges in batches]
-    events = reduce(DataFrame.unionByName, own + [_events(ended, "host", "at", 0) for ended in inner])
-    levels, tops = [], []
-    empty = F.array().cast("array<binary>")
-    root = conversations.groupBy().agg(F.count(F.lit(1)).alias("n")).where("n > 0").select(
-        F.lit(ROOT).alias("edge"), F.lit(ROOT).alias("host"), F.lit(-1).alias("low"), empty.alias("keys"), F.array().cast("array<bigint>").alias("sizes")
+    sequences = sequences.checkpoint()
+    batches, inner = _insert_all(sequences)
+    own = [_events(edges, "edge", "batch", "high", 0) for edges in batches]
+    events = reduce(DataFrame.unionByName, own + [_events(ended, "host", "host_batch", "at", 0) for ended in inner])
+    root = sequences.agg(F.count(F.lit(1)).alias("n")).where("n > 0").select(
+        F.lit(ROOT).alias("edge"), F.lit(ROOT).alias("host"), F.lit(-1).alias("host_batch"), F.lit(-1).alias("low"),
+        F.array().cast("array<binary>").alias("keys"), F.array().cast("array<bigint>").alias("sizes"),
     )
-    for edges in [*reversed(batches), root]:
-        per_depth = events.join(edges.select("edge"), "edge", "left_semi").groupBy("edge", "depth").agg(
+    levels = []
+    for batch, edges in reversed(list(enumerate([root, *batches]))):
+        events = events.where(F.col("batch") <= batch).checkpoint()
+        per_depth = events.where(F.col("batch") == batch).groupBy("edge", "depth").agg(
             *[F.sum(c).alias(c) for c in ("n", "leaves", "saved", "children")], F.min("conv_id").alias("conv_id")
         )
         gathered = per_depth.groupBy("edge").agg(
             F.collect_list(F.struct("depth", "n", "conv_id", "leaves", "saved", "children")).alias("events")
         )
         expanded = edges.join(gathered, "edge").select(
-            "edge", "host", "low", expand_edge("low", "keys", "sizes", "events").alias("nodes")
+            "edge", "host", "host_batch", "low", expand_edge("low", "keys", "sizes", "events").alias("nodes")
         ).checkpoint()
         levels.append(expanded)
-        top = expanded.select("host", "low", F.element_at("nodes", -1).alias("top")).select("host", "low", F.col("top.n_convs").alias("n"), "top.*")
-        events = events.unionByName(_events(top, "host", "low", 1))
-    nodes = reduce(DataFrame.unionByName, levels)
-    return _with_parents(nodes)
+        top = expanded.select("host", "host_batch", "low", F.element_at("nodes", -1).alias("top"))
+        top = top.select("host", "host_batch", "low", F.col("top.n_convs").alias("n"), "top.*")
+        events = events.unionByName(_events(top, "host", "host_batch", "low", 1))
+    return _with_parents(reduce(DataFrame.unionByName, levels))
 
 
 def _with_parents(expanded: DataFrame) -> DataFrame:
