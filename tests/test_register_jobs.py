@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from test_graph_and_estimates import _union_find
-from veilink.plans import estimates, inbox, linking, registers
+from veilink.plans import estimates, inbox, linking, registers, resolving
 from veilink.plans.common import encoded_clean
 from veilink.schema import ATTRIBUTES, DECOY_MARKER, ID_COLUMN
 from veilink.sources.results import current_folder
@@ -148,3 +148,11 @@ def test_partners_see_their_own_links(spark, scratch_dir):
     assert sorted(map(tuple, got)) == [("P01", "x", "P02", "y"), ("P02", "y", "P01", "x")]
     own = spark.read.parquet(f"{current_folder(spark, 'partner-links')}/owner_code_folder=P02")
     assert [tuple(r) for r in own.collect()] == [("P02", "y", "P01", "x")]
+
+
+def test_release_of_a_project_without_a_name(spark, scratch_dir):
+    _write(spark, scratch_dir, people_a=[_person("a1")])
+    links = [("", "a1"), (None, "a1"), ("Harbor", "a1")]
+    spark.createDataFrame(links, "project_name string, ncid string").write.parquet(f"{scratch_dir}/link_results.parquet")
+    found = resolving.resolve_all_projects(spark, scratch_dir).collect()
+    assert sorted((r.project for r in found), key=str) == ["", None, "harbor"]

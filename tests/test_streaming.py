@@ -9,10 +9,12 @@ from helpers import bag
 from veilink.plans import reference_sql
 from veilink.plans.common import encoded_clean
 from veilink.schema import ATTRIBUTES, ID_COLUMN
-from veilink.streaming.inbox import QUARANTINE_SCHEMA, quarantine_stream
-from veilink.streaming.links import RELEASE_SCHEMA, count_daily_links, daily_counts, ingest_links, link_table, release_on_arrival, store_register
+from veilink.streaming.inbox import QUARANTINE_SCHEMA, quarantine_stream, stream_quarantine_inbox
+from veilink.streaming.links import RELEASE_SCHEMA, count_daily_links, daily_counts, daily_link_counts_stream, ingest_link_results
+from veilink.streaming.links import ingest_links, link_table, release_on_arrival, store_register, stream_resolve_on_arrival
 from veilink.streaming.runner import landing_stream, last_batch, read_batches
-from veilink.streaming.uploads import encode_uploads, encoded_uploads
+from veilink.streaming.submissions import link_arriving_submissions
+from veilink.streaming.uploads import encode_incremental_uploads, encode_uploads, encoded_uploads
 from helpers import duck_rows
 
 
@@ -89,3 +91,25 @@ def test_inbox_check_resumes_without_repeats(spark, data_dir, scratch_dir):
     got = read_batches(spark, out, QUARANTINE_SCHEMA).drop("batch_id")
     _, expected = duck_rows(f"{data_dir}/sf0.001", reference_sql.STREAM_QUARANTINE_INBOX)
     assert bag(got.collect()) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    "job,table,time",
+    [
+        (ingest_link_results, "link_results", "received_at"),
+        (daily_link_counts_stream, "link_results", "received_at"),
+        (stream_resolve_on_arrival, "link_results", "received_at"),
+        (stream_quarantine_inbox, "encoded_inbox", "received_at"),
+        (link_arriving_submissions, "encoded_inbox", "received_at"),
+        (encode_incremental_uploads, "upload_lines", "uploaded_at"),
+    ],
+)
+def test_jobs_go_on_in_their_run_folder(spark, data_dir, scratch_dir, job, table, time):
+    landing = f"{scratch_dir}/landing"
+    for k, src in enumerate(_stage(spark, data_dir, table, time, 2, f"{scratch_dir}/stage")):
+        _arrive(spark, src, landing, table, k)
+        if k == 0:
+            spark.read.parquet(f"{data_dir}/sf0.001/people_a.parquet").write.parquet(f"{landing}/people_a.parquet")
+        got = job(spark, landing, run=f"{scratch_dir}/run")
+    _, expected = duck_rows(f"{data_dir}/sf0.001", getattr(reference_sql, job.__name__.upper()))
+    assert bag(got.collect()) == bag(expected)

@@ -17,6 +17,7 @@ from veilink.operators.decoys import (
 )
 from veilink.operators.encoding import cast_to_string, drop_incomplete, encode_attributes, select_attributes
 from veilink.operators.linkage import resolve
+from veilink.session import checkpoint_root
 
 __all__ = ["encode", "resolve"]
 
@@ -53,5 +54,8 @@ def encode(
         encoded = inject_decoys(encoded, decoys.select(*table.columns))
     if not sort:
         return encoded
+    # The sort first samples its input; without the checkpoint it would encode everything twice.
+    checkpoint_root(df.sparkSession)
+    encoded = encoded.checkpoint()
     chosen = sort_column or choose_sort_column(table.columns, seed)
     return mixing_sort(encoded, chosen)

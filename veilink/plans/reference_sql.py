@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from veilink.functions.phonetic import attribute_digest_sql as dig
 from veilink.functions.phonetic import phonetic_code_sql as code
-from veilink.schema import ATTRIBUTES
+from veilink.schema import ATTRIBUTES, DECOY_MARKER
 
 ATTRS = ", ".join(ATTRIBUTES)
 MARKER = "'Fake Index'"
@@ -511,3 +511,25 @@ SELECT project, file_name, line_no, request_id, id, attributes, list_transform(c
 WHERE id <> {MARKER} AND len(list_filter(cells, lambda u: u IS NULL)) = 0
 AND EXISTS (SELECT 1 FROM link_results l WHERE lower(l.project_name) = x.project AND l.ncid = x.id)
 """
+
+RELEASE_AS_LINKED = f"""
+WITH versions AS (
+  SELECT v.*, l.uploaded_at FROM ({ENCODE_INCREMENTAL_UPLOADS}) v
+  JOIN (SELECT DISTINCT file_name, line_no, uploaded_at FROM upload_lines) l USING (file_name, line_no)),
+links AS (
+  SELECT DISTINCT lower(project_name) AS project, ncid, received_at AS linked_at FROM link_results
+  WHERE ncid <> '{DECOY_MARKER}')
+SELECT project, ncid, linked_at, uploaded_at, file_name, line_no, {', '.join(ATTRIBUTES)}
+FROM links JOIN versions USING (ncid) WHERE uploaded_at <= linked_at
+QUALIFY row_number() OVER (
+  PARTITION BY project, ncid, linked_at ORDER BY uploaded_at DESC, file_name DESC, line_no DESC) = 1
+"""
+
+LINK_ARRIVING_SUBMISSIONS = f"""
+SELECT x.owner_code, x.ncid, y.owner_code AS partner_code, y.ncid AS partner_ncid,
+  min(greatest(x.received_at, y.received_at)) AS linked_at
+FROM encoded_inbox x JOIN encoded_inbox y ON x.owner_code < y.owner_code
+  AND {' AND '.join(f'x.{a} = y.{a}' for a in ATTRIBUTES)}
+WHERE x.ncid <> '{DECOY_MARKER}' AND y.ncid <> '{DECOY_MARKER}'
+GROUP BY ALL
+"""

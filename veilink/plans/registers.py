@@ -17,7 +17,7 @@ from veilink.operators.ordering import with_positions
 from veilink.plans.common import every_attribute, coded_clean, encoded_clean, long_cells, register, value_counts
 from veilink.plans.pipelines import encode
 from veilink.schema import ATTRIBUTES, ID_COLUMN, ROW_NUMBER_COLUMN
-from veilink.session import run_folder
+from veilink.session import checkpoint_root, run_folder
 from veilink.sources.csv_files import file_lines, read_csv, write_csv, write_single_csv
 
 EXPORT_ORDER = ["last_name", "ncid", "first_name", "midl_name", "street_name", "res_city_desc", "birth_age"]
@@ -73,7 +73,9 @@ def decoy_table(spark: SparkSession, folder: str, seed: str | None = None) -> Da
 
 def mixing_sort(spark: SparkSession, folder: str) -> DataFrame:
     """Encoded clean rows of people_a sorted on street_name, with their 1-based position."""
-    ordered = sort_mixed(encoded_clean(register(spark, folder, "people_a")), "street_name")
+    checkpoint_root(spark)
+    # Checkpointed, as the sort samples its input first and would encode it twice.
+    ordered = sort_mixed(encoded_clean(register(spark, folder, "people_a")).checkpoint(), "street_name")
     numbered = with_positions(ordered, "pos")
     return numbered.select(F.col("pos").cast("bigint"), ID_COLUMN, *ATTRIBUTES)
 
@@ -101,7 +103,8 @@ def write_encoded_csv(spark: SparkSession, folder: str) -> DataFrame:
 def export_single_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Encoded clean rows of people_a as one sorted CSV file; returns the file's lines."""
     encoded = encoded_clean(register(spark, folder, "people_a"))
-    path = write_single_csv(encoded, run_folder(spark, "export"), EXPORT_ORDER)
+    checkpoint_root(spark)
+    path = write_single_csv(encoded.checkpoint(), run_folder(spark, "export"), EXPORT_ORDER)
     return file_lines(spark, path)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,9 @@ from veilink.plans.common import encoded_clean, is_real_id, lower_project, regis
 from veilink.schema import ATTRIBUTES, DECOY_MARKER, ID_COLUMN, read_table
 from veilink.session import run_folder
 from veilink.sources.csv_files import CSV_WRITE_OPTIONS, read_csv, write_single_csv
+from veilink.sources.results import publish
+from veilink.sources.uploads import headers, parse_upload_lines
+from veilink.streaming.uploads import encode_parsed
 
 PROJECT = "Harbor Study"
 PROJECT_FILES = 8
@@ -66,8 +69,10 @@ def resolve_all_projects(spark: SparkSession, folder: str) -> DataFrame:
     # A few files per project, and large projects spread over several tasks.
     released = released.repartition("project", F.pmod(F.xxhash64(ID_COLUMN), F.lit(PROJECT_FILES)))
     out = run_folder(spark, "matched-all")
-    released.write.partitionBy("project").options(**CSV_WRITE_OPTIONS).csv(out)
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in [ID_COLUMN, *ATTRIBUTES, "project"]])
+    # The name stays in the files too: a folder cannot tell an empty name from a missing one.
+    named = released.withColumn("project_folder", F.col("project"))
+    named.write.partitionBy("project_folder").options(**CSV_WRITE_OPTIONS).csv(out)
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in named.columns])
     back = read_csv(spark, out, schema=schema)
     return back.select("project", ID_COLUMN, *ATTRIBUTES)
 
@@ -167,3 +172,30 @@ def release_audit(spark: SparkSession, folder: str) -> DataFrame:
     return links.select("project").distinct().join(released, "project", "left").select(
         "project", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names]
     )
+
+
+def encoded_versions(lines: DataFrame) -> DataFrame:
+    """Every version of a person that uploaded files brought, encoded, with the time from which it was current."""
+    parsed = parse_upload_lines(lines, keep=("uploaded_at",))
+    return encode_parsed(parsed, headers(lines).dropDuplicates(["file_name"]), keep=("uploaded_at",))
+
+
+def release_as_linked(spark: SparkSession, folder: str) -> DataFrame:
+    """Each project's linked people with the record that was current when their link arrived, one release per project.
+
+    Versions and links of an id are put in order of time, and each link takes the last version before it, so nothing is
+    multiplied. An id first keeps one version per upload time and one link per project and arrival time, which bounds
+    what meets in one task.
+    """
+    newest = F.max_by(F.struct("file_name", "line_no", *ATTRIBUTES), F.struct("file_name", "line_no")).alias("version")
+    versions = encoded_versions(read_table(spark, folder, "upload_lines")).groupBy(ID_COLUMN, "uploaded_at").agg(newest)
+    links = _links(spark, folder).where(is_real_id(F.col(ID_COLUMN))).select(
+        lower_project(F.col("project_name")).alias("project"), ID_COLUMN, F.col("received_at").alias("linked_at")
+    ).distinct()
+    events = versions.select(
+        ID_COLUMN, F.col("uploaded_at").alias("at"), F.lit(0).alias("kind"), F.struct("uploaded_at", "version.*").alias("version"), F.lit(None).cast("string").alias("project")
+    ).unionByName(links.select(ID_COLUMN, F.col("linked_at").alias("at"), F.lit(1).alias("kind"), "project"), allowMissingColumns=True)
+    so_far = Window.partitionBy(ID_COLUMN).orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    current = events.withColumn("version", F.last("version", ignorenulls=True).over(so_far))
+    found = current.where((F.col("kind") == 1) & F.col("version").isNotNull())
+    return publish(found.select("project", ID_COLUMN, F.col("at").alias("linked_at"), "version.*"), "released-as-linked", by=["project"])

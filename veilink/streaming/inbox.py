@@ -45,9 +45,9 @@ def quarantine_stream(inbox: DataFrame, quarantine: str, passed: str, checkpoint
     return run_to_end(checked, checkpoint, each, "append", available_now)
 
 
-def stream_quarantine_inbox(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarantine_inbox(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Quarantined rows of the streamed inbox: null ids and malformed digests."""
-    run = run_folder(spark, "inbox-check")
+    run = run or run_folder(spark, "inbox-check")
     quarantine_stream(landing_stream(spark, folder, "encoded_inbox"), f"{run}/quarantine", f"{run}/passed", f"{run}/checkpoint")
     return read_batches(spark, f"{run}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
 

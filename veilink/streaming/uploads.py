@@ -28,15 +28,15 @@ ENCODED_SCHEMA = T.StructType(
 )
 
 
-def encode_parsed(parsed: DataFrame, known_headers: DataFrame) -> DataFrame:
-    """Encode parsed lines whose id and header-present attributes are all filled."""
+def encode_parsed(parsed: DataFrame, known_headers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Encode parsed lines whose id and header-present attributes are all filled; columns of ``keep`` stay as they are."""
     with_head = parsed.join(known_headers.withColumnRenamed("header", "_h"), "file_name")
     present = lambda a: F.array_contains(F.col("_h"), F.lit(a))
     complete = F.col(ID_COLUMN).isNotNull()
     for a in ATTRIBUTES:
         complete = complete & (~present(a) | F.col(a).isNotNull())
     return with_head.where(complete).select(
-        "file_name", "line_no", ID_COLUMN, *[attribute_digest(F.col(a)).alias(a) for a in ATTRIBUTES]
+        "file_name", "line_no", *keep, ID_COLUMN, *[attribute_digest(F.col(a)).alias(a) for a in ATTRIBUTES]
     )
 
 
@@ -74,8 +74,8 @@ def encoded_uploads(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/encoded", ENCODED_SCHEMA).drop("batch_id")
 
 
-def encode_incremental_uploads(spark: SparkSession, folder: str) -> DataFrame:
+def encode_incremental_uploads(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Uploaded lines encoded as they stream in, each line exactly once."""
-    run = run_folder(spark, "upload-encode")
+    run = run or run_folder(spark, "upload-encode")
     encode_uploads(landing_stream(spark, folder, "upload_lines"), f"{run}/out", f"{run}/checkpoint")
     return encoded_uploads(spark, f"{run}/out")
