@@ -15,18 +15,19 @@ executors as one index, and every document is compared with every part.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from unicodedata import normalize
+from math import inf
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 8
 EDIT_RATE = 0.1
-LEAST_SHARED = 4
-# Shorter passages are everyday phrases; finding one proves nothing.
-LEAST_BYTES = 24
+# Length of the q-grams by the bytes of a passage: a short one shares too few long q-grams once it is edited.
+LONG_PASSAGE, LONG_GRAM, SHORT_GRAM = 51, 8, 5
+# Shorter passages are everyday phrases; finding one proves little. Callers can go down to SHORT_GRAM.
+LEAST_BYTES = 20
 PART_BYTES = 4_000_000
 BLOCK_BYTES = 1 << 20
 _TABLE_BITS = 22
@@ -41,7 +42,12 @@ for _first, _last in (("0", "9"), ("a", "z")):
 
 def folded(text: str) -> bytes:
     """UTF-8 of a text in which letters that differ only in case or composition are the same."""
-    return normalize("NFKC", normalize("NFKC", text).casefold()).encode("utf-8", "replace")
+    text = normalize("NFKC", normalize("NFKC", text).casefold())
+    if not text.isascii():
+        # Typographic quotes and dashes are no letters, just as their plain forms.
+        signs = {ord(c): None for c in set(text) if c > "\x7f" and category(c)[0] not in "LMN"}
+        text = text.translate(signs) if signs else text
+    return text.encode("utf-8", "replace")
 
 
 def letters_of(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,11 +57,14 @@ def letters_of(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mapped[kept], kept
 
 
-def grams_of(letters: np.ndarray) -> np.ndarray:
-    """The q-gram that starts at each place, as one number."""
-    if len(letters) < GRAM:
+def grams_of(letters: np.ndarray, gram: int) -> np.ndarray:
+    """The q-gram of ``gram`` (at most 8) bytes that starts at each place, as one number."""
+    if len(letters) < gram:
         return np.zeros(0, "<u8")
-    return np.ndarray((len(letters) - GRAM + 1,), "<u8", np.ascontiguousarray(letters), strides=(1,))
+    if gram == 8:
+        return np.ndarray((len(letters) - 7,), "<u8", np.ascontiguousarray(letters), strides=(1,))
+    padded = np.append(letters, np.zeros(8 - gram, np.uint8))
+    return np.ndarray((len(letters) - gram + 1,), "<u8", padded, strides=(1,)) & np.uint64((1 << 8 * gram) - 1)
 
 
 def _slots(grams: np.ndarray, bits: int) -> np.ndarray:
@@ -63,20 +72,21 @@ def _slots(grams: np.ndarray, bits: int) -> np.ndarray:
 
 
 class PassageIndex:
-    """Places of all q-grams of some passages, given as (id, text) pairs."""
+    """Places of all q-grams of the passages of ``least`` to ``most`` bytes among some (id, text) pairs."""
 
-    def __init__(self, passages: list[tuple[int | None, str]]):
+    def __init__(self, passages: list[tuple[int | None, str]], gram: int = LONG_GRAM, least: int = LONG_PASSAGE, most: float = inf):
         items = [(i, letters_of(np.frombuffer(folded(t), np.uint8))[0]) for i, t in passages]
-        items = [(i, letters) for i, letters in items if len(letters) >= LEAST_BYTES]
+        items = [(i, letters) for i, letters in items if least <= len(letters) <= most]
+        self.gram = gram
         self.ids = [i for i, _ in items]
         self.letters = [letters for _, letters in items]
         sizes = np.array([len(letters) for letters in self.letters], np.int64)
-        self.edits = np.minimum((sizes * EDIT_RATE).astype(np.int64), (sizes + 1 - LEAST_SHARED) // GRAM - 1)
-        self.shared = sizes + 1 - GRAM * (self.edits + 1)
+        self.edits = (sizes * EDIT_RATE).astype(np.int64)
+        self.shared = np.maximum(sizes + 1 - gram * (self.edits + 1), 1)
         self.shifts = np.ceil(np.log2(self.edits + 1)).astype(np.int64)
-        grams = np.concatenate([grams_of(x) for x in self.letters] or [np.zeros(0, "<u8")])
-        item = np.repeat(np.arange(len(sizes)), sizes - GRAM + 1)
-        place = np.concatenate([np.arange(n - GRAM + 1) for n in sizes] or [np.zeros(0, np.int64)])
+        grams = np.concatenate([grams_of(x, gram) for x in self.letters] or [np.zeros(0, "<u8")])
+        item = np.repeat(np.arange(len(sizes)), sizes - gram + 1)
+        place = np.concatenate([np.arange(n - gram + 1) for n in sizes] or [np.zeros(0, np.int64)])
         order = np.argsort(grams, kind="stable")
         self.grams, self.starts, self.counts = np.unique(grams[order], return_index=True, return_counts=True)
         self.item, self.place = item[order], place[order]
@@ -85,7 +95,7 @@ class PassageIndex:
 
     def _candidates(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Passages and bands of offsets that share enough q-grams with ``letters``."""
-        grams = grams_of(letters)
+        grams = grams_of(letters, self.gram)
         at = np.flatnonzero(self.present[_slots(grams, _TABLE_BITS)])
         entry = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         same = self.grams[entry] == grams[at]
@@ -135,7 +145,7 @@ class PassageIndex:
         """Passages in each text, with their edits; folded text ``k`` is ``raw[offsets[k]:offsets[k + 1]]``."""
         found = [{} for _ in range(len(offsets) - 1)]
         letters, kept = letters_of(raw)
-        if len(letters) < GRAM or not len(self.grams):
+        if len(letters) < self.gram or not len(self.grams):
             return found
         bounds = np.append(0, np.cumsum(kept, dtype=np.int64))[offsets]
         for item, band in zip(*map(np.ndarray.tolist, self._candidates(letters))):
@@ -169,13 +179,24 @@ class PassageIndex:
         return pa.array(rows, _FOUND)
 
 
-def passage_indexes(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> list[PassageIndex]:
-    """Indexes of all passages of a benchmark, in parts of about ``PART_BYTES`` bytes."""
+def passage_indexes(
+    benchmark: DataFrame, item_id: str = "item_id", text: str = "text", least_bytes: int = LEAST_BYTES
+) -> list[PassageIndex]:
+    """Indexes of all passages of at least ``least_bytes`` letters, in parts of about ``PART_BYTES`` bytes.
+
+    Short and long passages have indexes of their own.
+    """
+    if least_bytes < SHORT_GRAM:
+        raise ValueError(f"passages under {SHORT_GRAM} letters cannot be searched")
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(text).alias("text")).dropna(subset=["text"])
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(total // PART_BYTES) + 1
     part = F.pmod(F.xxhash64("text"), F.lit(parts))
-    return [PassageIndex([tuple(r) for r in items.where(part == k).collect()]) for k in range(parts)]
+    indexes = []
+    for k in range(parts):
+        passages = [tuple(r) for r in items.where(part == k).collect()]
+        indexes += [PassageIndex(passages), PassageIndex(passages, SHORT_GRAM, least_bytes, LONG_PASSAGE - 1)]
+    return [index for index in indexes if index.ids]
 
 
 def benchmark_passages(text: Column, indexes: list[PassageIndex]) -> Column:
@@ -192,14 +213,16 @@ def benchmark_passages(text: Column, indexes: list[PassageIndex]) -> Column:
 
         return search.asNondeterministic()(text)
 
-    return F.concat(*map(searching, indexes))
+    return F.concat(F.array().cast("array<struct<item_id:bigint,edits:int>>"), *map(searching, indexes))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", least_bytes: int = LEAST_BYTES
+) -> DataFrame:
     """One row (``doc_id``, ``item_id``, ``edits``) for each benchmark passage that a document contains.
 
     Clean documents have no row. Repeated rows of either table are reported each. Passages with a null
-    text or fewer than ``LEAST_BYTES`` letters are never found.
+    text or fewer than ``least_bytes`` letters (in UTF-8) are not searched.
     """
-    found = benchmark_passages(F.col(text), passage_indexes(benchmark))
+    found = benchmark_passages(F.col(text), passage_indexes(benchmark, least_bytes=least_bytes))
     return docs.select(F.col(doc_id).alias("doc_id"), found.alias("found")).select("doc_id", F.inline("found"))

@@ -30,14 +30,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilink.llm.exact_copies import repeated_keys, with_mark
 from veilink.session import checkpoint_root
 
 LEAST_IMPORTANCE = 0.3
 DAMPING = 0.9
 # Comments and advertisements differ from page to page but keep one layout, which gives an entropy of 0.9 at most.
 NAMED = 0.65
-# On fewer pages, repeated content shows nothing, and what elements say decides.
-LEAST_PAGES = 5
+# On a few pages repeated content shows little, so an entropy counts as if this many more pages had the unknown one.
+UNKNOWN_PAGES = 4
 UNKNOWN_ENTROPY = 0.5
 MAX_BROADCAST_NODES = 200_000
 
@@ -231,9 +232,15 @@ def _node_features(html: Column) -> Column:
 def site_trees(pages: DataFrame) -> DataFrame:
     """Importance of every node that holds text: ``host``, ``node``, ``pages``, ``importance``.
 
-    ``pages`` has ``host`` and ``html``. ``importance`` runs from -1 (known to be no main text) to 2.
+    ``pages`` has ``host`` and ``html``. ``importance`` runs from -1 (known to be no main text) to 2. Copies of a page
+    count once, or an article that was saved several times would look like a menu.
     """
-    features = pages.select("host", F.inline(_node_features(F.col("html"))))
+    page = F.xxhash64("host", "html")
+    repeated = repeated_keys(pages.select(page.alias("page"))).checkpoint()
+    marked = with_mark(pages, page, repeated, "repeated")
+    features = F.inline(_node_features(F.col("html")))
+    copies = marked.where("repeated").select("host", page.alias("page"), features).distinct().drop("page")
+    features = marked.where(~F.col("repeated")).select("host", features).unionByName(copies)
     counted = features.groupBy("host", "node", "role", "layout", "feature").agg(F.count(F.lit(1)).alias("c"))
     layouts = F.col("layout")
     nodes = counted.groupBy("host", "node", "role").agg(
@@ -246,7 +253,8 @@ def site_trees(pages: DataFrame) -> DataFrame:
     presentation = 1 - F.col("layout_logs") / F.col("pages") / log_pages
     content = 1 - F.col("block_logs") / log_pages
     kept = F.pow(F.lit(DAMPING), F.col("kinds"))
-    entropy = F.when(F.col("pages") < LEAST_PAGES, UNKNOWN_ENTROPY).otherwise((1 - kept) * presentation + kept * content)
+    measured = F.when(F.col("pages") > 1, (1 - kept) * presentation + kept * content).otherwise(UNKNOWN_ENTROPY)
+    entropy = (F.col("pages") * measured + UNKNOWN_PAGES * UNKNOWN_ENTROPY) / (F.col("pages") + UNKNOWN_PAGES)
     said = F.when(F.col("role") == OTHER, -1.0).when(F.col("role") == NAMED_OTHER, -NAMED).otherwise(F.col("role"))
     return nodes.select("host", "node", "pages", (said + entropy).alias("importance"))
 
@@ -274,8 +282,10 @@ def extract_main_text(df: DataFrame, url: str = "url", html: str = "html", outpu
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     trees = site_trees(df.select(host.alias("host"), F.col(html).alias("html")))
     cut = trees.where(F.col("importance") < LEAST_IMPORTANCE).select("host", "node").checkpoint()
-    by_host = cut.groupBy(F.col("host").alias("_site")).agg(F.collect_list("node").alias("_cut"))
+    # Names that no column of the table has.
+    site, nodes = ("_" * (1 + max(map(len, df.columns))) + name for name in ("site", "cut"))
+    by_host = cut.groupBy(F.col("host").alias(site)).agg(F.collect_list("node").alias(nodes))
     if cut.count() <= MAX_BROADCAST_NODES:
         by_host = F.broadcast(by_host)
-    joined = df.join(by_host, host == F.col("_site"), "left")
-    return joined.withColumn(output, _main_text(F.col(html), F.col("_cut"))).drop("_site", "_cut")
+    joined = df.join(by_host, host == F.col(site), "left")
+    return joined.withColumn(output, _main_text(F.col(html), F.col(nodes))).drop(site, nodes)

@@ -94,11 +94,13 @@ def fit_languages(
     text: str = "text",
     lang: str = "lang",
     docs_per_language: int = DOCS_PER_LANGUAGE,
-    words_per_language: int = WORDS_PER_LANGUAGE,
+    words_per_language: int | None = WORDS_PER_LANGUAGE,
 ) -> LanguageModel:
     """Fit a model on the rows of ``df`` that have a language and a text.
 
-    Without such rows the model knows no language, and every text is undetermined.
+    It learns from about ``docs_per_language`` rows of each language and keeps their most frequent words; with
+    ``words_per_language=None`` it keeps them all. Without such rows the model knows no language, and every text is
+    undetermined.
     """
     known = df.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(F.col(lang)).count().collect()}
@@ -109,7 +111,9 @@ def fit_languages(
     words = F.explode(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))).alias("word")
     counts = chosen.select(F.col(lang).alias("lang"), words).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= words_per_language)
+    top = counts.withColumn("place", F.row_number().over(order))
+    if words_per_language is not None:
+        top = top.where(F.col("place") <= words_per_language)
     return build_model([tuple(r) for r in top.select("lang", "word", "n").orderBy("lang", "place").collect()])
 
 
