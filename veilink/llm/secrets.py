@@ -20,6 +20,7 @@ Hochberg) within each class of lengths over the whole corpus.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,29 +54,32 @@ BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
 SPAN = "array<struct<start:bigint,kind:int,end:bigint>>"
 
 
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each value joined with all before it, in passes that reach twice as far each time."""
+
+    def pass_over(reached: Column, distance: Column) -> Column:
+        return F.transform(
+            reached, lambda value, i: F.when(i >= distance, join(value, F.get(reached, i - distance))).otherwise(value)
+        )
+
+    passes = F.length(F.bin(F.size(values)))
+    distances = F.transform(F.sequence(F.lit(1), passes), lambda k: F.call_function("shiftleft", F.lit(1), k - 1))
+    return F.aggregate(distances, values, pass_over)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` as structs of start, end (code points) and the matched string.
 
     Splitting at the pattern gives the gaps between matches, whose lengths give the places.
     """
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.struct(
-        F.lit(0).cast("bigint").alias("at"),
-        F.array().cast("array<struct<start:bigint,end:bigint,found:string>>").alias("spans"),
-    )
-
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + piece["gap"]
-        end = start + F.length(piece["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), piece["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
     # The last gap has no match after it.
-    pieces = F.zip_with(
-        F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("found"))
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    lengths = F.zip_with(gaps, found, lambda gap, match: (F.length(gap) + F.length(match)).cast("bigint"))
+    ends = _running(lengths, lambda a, b: a + b)
+    return F.zip_with(
+        ends, found, lambda end, match: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("found"))
     )
-    return F.aggregate(pieces, empty, add, lambda state: state["spans"])
 
 
 def _known(text: Column, present: Column, pattern: str, kind: int, keep=None) -> Column:
@@ -242,18 +246,25 @@ def redact_secrets(df: DataFrame, text: str = "text", mark: str = "[REDACTED]")
     limits = surprise_limits(df.select(long_tokens(whole).alias("tokens")))
     spans = all_secrets(known_secrets(whole), long_tokens(whole), limits)
 
-    def add(state: Column, span: Column) -> Column:
-        between = F.substring(whole, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        clean = F.when(span["start"] >= state["at"], F.concat(state["text"], between, F.lit(mark)))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), clean.otherwise(state["text"]).alias("text")
-        )
+    # How far the spans before and at each place reach; a span that starts earlier adds no mark.
+    reached = F.concat(F.array(F.lit(0).cast("bigint")), _running(F.transform(spans, lambda s: s["end"]), F.greatest))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
-    rest = F.aggregate(
-        spans, start, add, lambda s: F.concat(s["text"], F.substring(whole, (s["at"] + 1).cast("int"), F.length(whole)))
-    )
-    return df.withColumn(text, F.when(F.col(text).isNotNull(), rest))
+    def part(wide: Column, start: Column, end: Column) -> Column:
+        """Characters of a text of four bytes each: unlike in UTF-8, a place is found without reading what precedes it."""
+        return F.decode(F.substring(wide, (start * 4 + 1).cast("int"), ((end - start) * 4).cast("int")), "UTF-32")
+
+    def shown(span: Column, before: Column, wide: Column) -> Column:
+        return F.when(span["start"] >= before, F.concat(part(wide, before, span["start"]), F.lit(mark))).otherwise("")
+
+    def joined(state: Column) -> Column:
+        pieces = F.transform(state["spans"], lambda span, i: shown(span, F.get(state["reached"], i), state["wide"]))
+        rest = part(state["wide"], F.element_at(state["reached"], -1), F.length(whole))
+        return F.concat(F.array_join(pieces, ""), rest)
+
+    # A list of one element gives its parts names, so that each is worked out once.
+    state = F.struct(spans.alias("spans"), reached.alias("reached"), F.encode(whole, "UTF-32").alias("wide"))
+    clean = F.transform(F.array(state), joined)[0]
+    return df.withColumn(text, F.when(F.col(text).isNotNull(), F.when(F.size(spans) > 0, clean).otherwise(whole)))
 
 
 def span_text(spans: Column) -> Column:
