@@ -35,10 +35,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group; repeated rows are kept once."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=3)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of every near-duplicate group; repeated rows are kept once.
+
+    Documents are told apart by all their columns, so those without an id, or with another's, stay unless their texts are
+    nearly the same.
+    """
+    cells = [F.concat(F.octet_length(c).cast("string"), F.lit(":"), c) for c in (F.col(name).cast("string") for name in docs.columns)]
+    numbered = docs.withColumn("_row", F.unhex(F.md5(F.concat(*[F.coalesce(cell, F.lit("-")) for cell in cells]))))
+    groups = near_duplicates(numbered, doc_id="_row", shingle_words=3, max_bits=3)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row"))
+    return numbered.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
