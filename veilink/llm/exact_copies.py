@@ -86,7 +86,8 @@ def exact_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", keep
     groups = hashed.groupBy("_hash").agg(
         F.max(F.struct("_id", "_row")).alias("_last"), F.count(F.lit(1)).alias("group_size")
     )
-    found = hashed.join(groups.where(F.col("group_size") > 1), "_hash", "left")
+    # Checkpointed, so that the join reads both sides from a shuffle and can split a large group over several tasks.
+    found = hashed.join(groups.where(F.col("group_size") > 1).checkpoint(), "_hash", "left")
     return found.select(
         F.col("_id").alias("doc_id"),
         F.when(F.col("_last").isNull(), F.col("_id")).otherwise(F.col("_last._id")).alias("keep_id"),

@@ -1,9 +1,10 @@
 """Licences of files, from their own notices or from the nearest licence file above them.
 
-A notice is a line that speaks of licences, copyright or permission; a licence file also counts as a whole.
+A notice is a line or paragraph that speaks of licences, copyright or permission; a licence file also counts as a whole.
 Notices and templates become sparse vectors of words weighted by TF-IDF, with word frequencies
 from all notices of the corpus. A notice has the licence of the template with the largest cosine,
-if that reaches ``LEAST_SIMILARITY``.
+if that reaches ``LEAST_SIMILARITY`` and no other licence comes close. Names, versions and other telling words must be
+those of the template, since "version 2" and "version 3" are nearly the same text but not the same licence.
 
 A file without a notice of its own takes the licence of the closest directory above it whose licence file
 has one. Directories are looked up once each, however many files they hold.
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from veilink.llm.licence_texts import TEMPLATES
 from veilink.session import checkpoint_root
 
 LEAST_SIMILARITY = 0.5
@@ -21,30 +23,31 @@ CUES = r"(?i)licen[cs]|copyright|permission|redistribut|public domain"
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)([.-][^/]*)?$"
 WORD = r"[a-z]+|[0-9]+"
 
-# Common notices by SPDX identifier.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0-only", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
-]
+# Best templates of two licences this close leave a notice open.
+LEAST_LEAD = 0.01
+# Words that tell licences apart: a notice has exactly those of its template.
+TELLING = (
+    "affero agpl apache bsd cddl eclipse endorse epl eupl gnu gpl isc lesser lgpl library mit mozilla nc nd no noncommercial "
+    "noderivatives noderivs not proprietary reserved sa sharealike"
+).split()
+VERSION = r"(?:version|v|gpl|license|cc by(?:[ -](?:nc|nd|sa))*)[.,]? ?-?([0-9](?:[.][1-9])?)(?:[.]0)?(?![0-9])"
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
+def _telling(text: Column) -> Column:
+    """Telling words and versions of a text, each once and in order."""
+    plain = F.regexp_replace(F.lower(text), r"\s+", " ")
+    words = F.array_intersect(F.regexp_extract_all(plain, F.lit(WORD), F.lit(0)), F.array(*map(F.lit, TELLING)))
+    return F.array_join(F.array_sort(F.array_distinct(F.concat(words, F.regexp_extract_all(plain, F.lit(VERSION), F.lit(1))))), " ")
+
+
 def _notices(files: DataFrame) -> DataFrame:
     """Every notice with its file: ``path``, ``key`` (a digest of the notice) and ``notice``."""
-    lines = files.where(F.col("text").rlike(CUES)).select("path", F.explode(F.split("text", "\n")).alias("notice"))
+    pieces = F.array_union(F.split("text", "\n"), F.split("text", r"\n\s*\n"))
+    lines = files.where(F.col("text").rlike(CUES)).select("path", F.explode(pieces).alias("notice"))
     whole = files.where(F.col("path").rlike(LICENCE_FILE)).select("path", F.col("text").alias("notice"))
     notices = lines.where(F.col("notice").rlike(CUES)).union(whole.where(F.col("notice").isNotNull()))
     return notices.select("path", F.md5("notice").alias("key"), "notice")
@@ -59,7 +62,7 @@ def _similar_templates(notices: DataFrame, templates: list[tuple[str, str]]) ->
     rarity = 1 + F.ln((total + 1) / (F.coalesce("notices", F.lit(0)) + 1))
     frequency = counts.groupBy("word").agg(F.count(F.lit(1)).alias("notices"))
 
-    # Templates are a few lines, so their words and weights always fit into a broadcast.
+    # Templates are a few pages, so their words and weights always fit into a broadcast.
     known = notices.sparkSession.createDataFrame([(i, t[1]) for i, t in enumerate(templates)], "template int, notice string")
     terms = known.select("template", F.explode(_words(F.col("notice"))).alias("word"))
     terms = terms.groupBy("template", "word").agg(F.count(F.lit(1)).alias("n")).join(frequency, "word", "left")
@@ -68,6 +71,8 @@ def _similar_templates(notices: DataFrame, templates: list[tuple[str, str]]) ->
     terms = terms.withColumn("weight", F.col("weight") / length)
     by_word = terms.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("template", "weight"))).alias("in"))
 
+    telling = [r[0] for r in known.orderBy("template").select(_telling(F.col("notice"))).collect()]
+
     weighted = counts.join(frequency, "word").withColumn("weight", (1 + F.ln("n")) * rarity)
     products = [
         F.sum(F.col("weight") * F.coalesce(F.col("in")[i], F.lit(0.0))).alias(f"t{i}") for i in range(len(templates))
@@ -75,15 +80,14 @@ def _similar_templates(notices: DataFrame, templates: list[tuple[str, str]]) ->
     scored = weighted.join(F.broadcast(by_word), "word", "left").groupBy("key").agg(
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"), *products
     )
-    best = F.array_max(
-        F.array(
-            *[
-                F.struct((F.col(f"t{i}") / F.col("length")).alias("similarity"), F.lit(name).alias("licence"))
-                for i, (name, _) in enumerate(templates)
-            ]
-        )
-    )
-    return scored.select("key", F.inline(F.array(best))).where(F.col("similarity") >= LEAST_SIMILARITY)
+    scored = scored.join(distinct.select("key", _telling(F.col("notice")).alias("telling")), "key")
+    candidates = [
+        F.when(F.col("telling") == words, F.struct((F.col(f"t{i}") / F.col("length")).alias("similarity"), F.lit(name).alias("licence")))
+        for i, ((name, _), words) in enumerate(zip(templates, telling))
+    ]
+    scored = scored.select("key", F.array_compact(F.array(*candidates)).alias("all")).checkpoint().withColumn("best", F.array_max("all"))
+    near = F.exists("all", lambda c: (c["licence"] != F.col("best.licence")) & (c["similarity"] > F.col("best.similarity") - LEAST_LEAD))
+    return scored.where((F.col("best.similarity") >= LEAST_SIMILARITY) & ~near).select("key", "best.*")
 
 
 def _directory(path: Column) -> Column:
@@ -98,7 +102,7 @@ def find_licences(
     ``inherited_from`` is the directory whose licence file applies, "" being the top; it is null for a file
     with a notice of its own. A file without any licence has nulls. Rows with a null path are left out,
     null texts count as empty, and repeated paths give one row, with the licence found most similar.
-    Ties go to the licence that comes last by name.
+    Of a file's notices that are equally similar, the licence that comes last by name counts.
     """
     checkpoint_root(files.sparkSession)
     given = files.select(F.col(path).alias("path"), F.col(text).alias("text")).where(F.col("path").isNotNull())
