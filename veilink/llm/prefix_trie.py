@@ -28,6 +28,8 @@ from veilink.session import checkpoint_root
 
 KEY_BYTES = 16
 ROOT = b"\0" * KEY_BYTES
+# Keys in a trie that every task gets as a whole (about 100 MB); a larger one is joined by shuffling.
+BROADCAST_KEYS = 1_000_000
 # Ids of one piece of a long list.
 PIECE_IDS = 10_000
 NODE_FIELDS = ["key", "depth", "conv_id", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved"]
@@ -59,6 +61,12 @@ def handle_depth(above: Column, end: Column) -> Column:
     return F.call_function("shiftleft", F.call_function("shiftright", end, bits), bits)
 
 
+def _together(tables: list[DataFrame]) -> DataFrame:
+    """All rows of some tables, in no more partitions than one shuffle makes."""
+    partitions = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return reduce(DataFrame.unionByName, tables).coalesce(partitions)
+
+
 def _compacted(edges: DataFrame) -> DataFrame:
     """Compacted nodes of the trie: each edge, cut where others hang on it."""
     cuts = edges.groupBy(F.col("host").alias("edge")).agg(F.collect_set("low").alias("cuts"))
@@ -82,6 +90,8 @@ def _locate(waiting: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
     """Where each waiting sequence leaves the trie: ``host`` (an edge), its ``host_batch`` and ``at`` (turns they share)."""
     handles = nodes.select(F.col("handle").alias("_probe"), F.col("node").alias("_hit"))
     children = nodes.select(F.col("first").alias("_probe"), F.col("node").alias("_child"))
+    if nodes.agg(F.sum(F.size("node.part") + 3)).first()[0] <= BROADCAST_KEYS:
+        handles, children = F.broadcast(handles), F.broadcast(children)
     found = waiting.withColumn("_above", F.col("at")).withColumn("_end", F.size("keys")).withColumn("_exit", F.lit(None).cast(nodes.schema["node"].dataType))
     for _ in range(longest.bit_length()):
         probe = F.when(F.col("_above") < F.col("_end"), handle_depth(F.col("_above"), F.col("_end")))
@@ -128,7 +138,7 @@ def _insert_all(sequences: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]
         longest = waiting.agg(F.max(F.size("keys"))).first()[0]
         if longest is None:
             return batches, inner
-        nodes = _compacted(reduce(DataFrame.unionByName, batches)).checkpoint()
+        nodes = _compacted(_together(batches)).checkpoint()
         waiting = _locate(waiting, nodes, longest).checkpoint()
 
 
@@ -195,18 +205,17 @@ def conversation_trie(conversations: DataFrame) -> DataFrame:
     sequences = sequences.checkpoint()
     batches, inner = _insert_all(sequences)
     own = [_events(edges, "edge", "batch", "high", 0) for edges in batches]
-    events = reduce(DataFrame.unionByName, own + [_events(ended, "host", "host_batch", "at", 0) for ended in inner])
+    events = own + [_events(ended, "host", "host_batch", "at", 0) for ended in inner]
     root = sequences.agg(F.count(F.lit(1)).alias("n")).where("n > 0").select(
         F.lit(ROOT).alias("edge"), F.lit(ROOT).alias("host"), F.lit(-1).alias("host_batch"), F.lit(-1).alias("low"),
         F.array().cast("array<binary>").alias("keys"), F.array().cast("array<bigint>").alias("sizes"),
     )
     levels = []
     for batch, edges in reversed(list(enumerate([root, *batches]))):
-        events = events.where(F.col("batch") <= batch).checkpoint()
-        per_depth = events.where(F.col("batch") == batch).groupBy("edge", "depth").agg(
+        waiting = _together(events).groupBy("batch", "edge", "depth").agg(
             *[F.sum(c).alias(c) for c in ("n", "leaves", "saved", "children")], F.min("conv_id").alias("conv_id")
-        )
-        gathered = per_depth.groupBy("edge").agg(
+        ).checkpoint()
+        gathered = waiting.where(F.col("batch") == batch).groupBy("edge").agg(
             F.collect_list(F.struct("depth", "n", "conv_id", "leaves", "saved", "children")).alias("events")
         )
         expanded = edges.join(gathered, "edge").select(
@@ -215,8 +224,8 @@ def conversation_trie(conversations: DataFrame) -> DataFrame:
         levels.append(expanded)
         top = expanded.select("host", "host_batch", "low", F.element_at("nodes", -1).alias("top"))
         top = top.select("host", "host_batch", "low", F.col("top.n_convs").alias("n"), "top.*")
-        events = events.unionByName(_events(top, "host", "host_batch", "low", 1))
-    return _with_parents(reduce(DataFrame.unionByName, levels))
+        events = [waiting.where(F.col("batch") < batch), _events(top, "host", "host_batch", "low", 1)]
+    return _with_parents(_together(levels))
 
 
 def _with_parents(expanded: DataFrame) -> DataFrame:
