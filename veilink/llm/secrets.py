@@ -54,6 +54,11 @@ BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
 SPAN = "array<struct<start:bigint,kind:int,end:bigint>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
     """Each value joined with all before it, in passes that reach twice as far each time."""
 
@@ -72,14 +77,17 @@ def _matches(text: Column, pattern: str) -> Column:
 
     Splitting at the pattern gives the gaps between matches, whose lengths give the places.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # The last gap has no match after it.
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    lengths = F.zip_with(gaps, found, lambda gap, match: (F.length(gap) + F.length(match)).cast("bigint"))
-    ends = _running(lengths, lambda a, b: a + b)
-    return F.zip_with(
-        ends, found, lambda end, match: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("found"))
-    )
+
+    def placed(found: Column) -> Column:
+        # The last gap has no match after it.
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        lengths = F.zip_with(gaps, found, lambda gap, match: (F.length(gap) + F.length(match)).cast("bigint"))
+        ends = _once(lengths, lambda values: _running(values, lambda a, b: a + b))
+        return F.zip_with(
+            ends, found, lambda end, match: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("found"))
+        )
+
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
 def _known(text: Column, present: Column, pattern: str, kind: int, keep=None) -> Column:
@@ -244,10 +252,6 @@ def redact_secrets(df: DataFrame, text: str = "text", mark: str = "[REDACTED]")
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     limits = surprise_limits(df.select(long_tokens(whole).alias("tokens")))
-    spans = all_secrets(known_secrets(whole), long_tokens(whole), limits)
-
-    # How far the spans before and at each place reach; a span that starts earlier adds no mark.
-    reached = F.concat(F.array(F.lit(0).cast("bigint")), _running(F.transform(spans, lambda s: s["end"]), F.greatest))
 
     def part(wide: Column, start: Column, end: Column) -> Column:
         """Characters of a text of four bytes each: unlike in UTF-8, a place is found without reading what precedes it."""
@@ -261,10 +265,16 @@ def redact_secrets(df: DataFrame, text: str = "text", mark: str = "[REDACTED]")
         rest = part(state["wide"], F.element_at(state["reached"], -1), F.length(whole))
         return F.concat(F.array_join(pieces, ""), rest)
 
-    # A list of one element gives its parts names, so that each is worked out once.
-    state = F.struct(spans.alias("spans"), reached.alias("reached"), F.encode(whole, "UTF-32").alias("wide"))
-    clean = F.transform(F.array(state), joined)[0]
-    return df.withColumn(text, F.when(F.col(text).isNotNull(), F.when(F.size(spans) > 0, clean).otherwise(whole)))
+    def hidden(spans: Column) -> Column:
+        # How far the spans before and at each place reach; a span that starts earlier adds no mark.
+        ends = _once(F.transform(spans, lambda s: s["end"]), lambda values: _running(values, F.greatest))
+        reached = F.concat(F.array(F.lit(0).cast("bigint")), ends)
+        state = F.struct(spans.alias("spans"), reached.alias("reached"), F.encode(whole, "UTF-32").alias("wide"))
+        return F.when(F.size(spans) > 0, _once(state, joined)).otherwise(whole)
+
+    found = F.struct(known_secrets(whole).alias("known"), long_tokens(whole).alias("tokens"))
+    spans = _once(found, lambda f: all_secrets(f["known"], f["tokens"], limits))
+    return df.withColumn(text, F.when(F.col(text).isNotNull(), _once(spans, hidden)))
 
 
 def span_text(spans: Column) -> Column:
