@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from veilink.session import checkpoint_root
 
@@ -113,12 +114,21 @@ def _spread(candidates: np.ndarray, row: np.ndarray, distances: np.ndarray, most
     return ordered[chosen + rest].tolist()
 
 
+def _number_type(vectors: DataFrame) -> type:
+    """Numpy type of the numbers in column ``vector``."""
+    return np.float64 if vectors.schema["vector"].dataType.elementType == DoubleType() else np.float32
+
+
 def usable_vectors(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """``vec_id``, ``vector`` and its length ``dims``, without null, zero and non-finite vectors."""
+    """``vec_id``, ``vector`` and its length ``dims``, without null, zero and non-finite vectors.
+
+    Numbers of four bytes stay as they are; all others become doubles.
+    """
     numbers = F.col("vector")
+    kind = "float" if df.schema[vector].dataType.elementType == FloatType() else "double"
     fine = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (
-        df.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<float>").alias("vector"))
+        df.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast(f"array<{kind}>").alias("vector"))
         .where(F.col("vec_id").isNotNull() & numbers.isNotNull())
         .where(F.coalesce(fine, F.lit(False)) & F.exists(numbers, lambda x: x != 0))
         .withColumn("dims", F.size(numbers))
@@ -128,7 +138,7 @@ def usable_vectors(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
 def build_index(vectors: DataFrame, k: int, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """Graphs of all shards: one row of flat arrays for each (``dims``, ``shard``).
 
-    ``ids`` holds ``k + 1`` numbers per node, filled up with -1.
+    ``ids`` holds up to ``k + 1`` numbers per node, ``copies`` how many each node has.
     """
     copies = Window.partitionBy("vector").orderBy("vec_id")
     distinct = (
@@ -141,16 +151,18 @@ def build_index(vectors: DataFrame, k: int, shard_vectors: int = SHARD_VECTORS)
     )
     shards = max(1, -(-distinct.count() // shard_vectors))
 
+    number = _number_type(vectors)
+
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.iloc[np.argsort([i[0] for i in rows["ids"]])]
-        graph = SmallWorld.build(np.array(rows["vector"].tolist(), np.float32))
-        ids = np.full((len(rows), k + 1), -1, np.int64)
+        graph = SmallWorld.build(np.array(rows["vector"].tolist(), number))
+        ids = np.zeros((len(rows), k + 1), np.int64)
         for i, own in enumerate(rows["ids"]):
             ids[i, : len(own)] = own
-        flat = [graph.vectors.tobytes(), graph.links.tobytes(), ids.tobytes()]
-        return pd.DataFrame([[*key, len(rows), *flat]], columns=["dims", "shard", "nodes", "vectors", "links", "ids"])
+        flat = [graph.vectors.tobytes(), graph.links.tobytes(), ids.tobytes(), rows["ids"].map(len).to_numpy(np.int64).tobytes()]
+        return pd.DataFrame([[*key, len(rows), *flat]], columns=["dims", "shard", "nodes", "vectors", "links", "ids", "copies"])
 
-    schema = "dims int, shard int, nodes int, vectors binary, links binary, ids binary"
+    schema = "dims int, shard int, nodes int, vectors binary, links binary, ids binary, copies binary"
     dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
     return dealt.groupBy("dims", "shard").applyInPandas(build, schema).checkpoint()
 
@@ -172,19 +184,22 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, breadth: int = BR
         F.explode(each_shard).alias("shard"),
     )
 
+    number = _number_type(queries)
+
     def search(graph: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         found = []
         for row in graph.itertuples():
-            vectors = np.frombuffer(row.vectors, np.float32).reshape(row.nodes, -1)
+            vectors = np.frombuffer(row.vectors, number).reshape(row.nodes, -1)
             links = np.frombuffer(row.links, np.int32).reshape(-1, row.nodes, 2 * LINKS)
             world, ids = SmallWorld(vectors, links), np.frombuffer(row.ids, np.int64).reshape(row.nodes, -1)
+            filled = np.arange(ids.shape[1]) < np.frombuffer(row.copies, np.int64)[:, None]
             for query_id, vector in zip(wanted["query_id"], wanted["vector"]):
-                query = np.asarray(vector, np.float32)
+                query = np.asarray(vector, number)
                 nodes = world.search(query, max(breadth, k + 1))
                 gaps = vectors[nodes].astype(np.float64) - query.astype(np.float64)
                 distance = np.repeat(np.sqrt((gaps * gaps).sum(1)), ids.shape[1])
                 near = ids[nodes].ravel()
-                real = (near >= 0) & (near != query_id)
+                real = filled[nodes].ravel() & (near != query_id)
                 near, distance = near[real], distance[real]
                 best = np.lexsort((near, distance))[:k]
                 found += zip([query_id] * len(best), near[best].tolist(), distance[best].tolist())
@@ -207,7 +222,7 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the distance in double precision. Ties go
     to the smaller id; a row is never its own neighbour. Vectors that are null, zero or hold null or non-finite numbers take no
     part, and vectors of different lengths are not compared. Repeated rows count once.
-    ``is_query`` is a condition on column ``vec_id``. Ids must not be negative.
+    ``is_query`` is a condition on column ``vec_id``.
     """
     checkpoint_root(df.sparkSession)
     vectors = usable_vectors(df, vec_id, vector)
