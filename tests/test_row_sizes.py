@@ -54,3 +54,13 @@ def test_patterns_are_counted_without_a_copy_of_each_row_per_set(spark):
         for y in rows:
             found[sum((x[i] == y[i]) << i for i in range(3))] += 1
     assert counts.tolist() == found
+
+
+def test_linked_pairs_are_not_all_compared_again(spark):
+    a = spark.createDataFrame([("1", "x"), ("1", "y"), ("1", "x"), ("2", "x"), (None, "x")], "id string, k string")
+    b = spark.createDataFrame([("7", "x"), ("7", "y"), ("8", "y")], "id string, k string")
+    pairs = link(a, b, "id", "id", ["k"])
+    assert sorted(map(str, pairs.collect())) == sorted(
+        f"Row(ncid_a={x!r}, ncid_b={y!r})" for x, y in [("1", "7"), ("1", "8"), ("2", "7"), (None, "7")]
+    )
+    assert plan(pairs).startswith("Union")

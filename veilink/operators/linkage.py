@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilink.functions.digest import is_digest
@@ -53,14 +53,25 @@ def link(
     halves the shuffle; use it only when both sides hold lower-case digests
     written by this library, since it would equate upper- and lower-case hex.
     Many-to-many pairs are kept; repeated rows add nothing.
+
+    A pair can be found twice only if both ids have rows with different keys, so only such pairs are compared with each
+    other; the rest, usually nearly all, are not shuffled again.
     """
     on = list(on)
     if not on:
         raise ValueError("link needs at least one attribute to compare")
-    left = a.select(qcol(id_a).alias(names[0]), *join_keys(a, on, 1, compact)).distinct()
-    right = b.select(qcol(id_b).alias(names[1]), *join_keys(b, on, 2, compact)).distinct()
+    left = _keys_by_id(a.select(qcol(id_a).alias(names[0]), *join_keys(a, on, 1, compact)), names[0], "_several_a")
+    right = _keys_by_id(b.select(qcol(id_b).alias(names[1]), *join_keys(b, on, 2, compact)), names[1], "_several_b")
     keys = ["_null"] + [f"_k{i}" for i in range(len(on))]
-    return left.join(right, on=keys, how="inner").select(*names).distinct()
+    once = left.join(right, keys).where(~(F.col("_several_a") & F.col("_several_b"))).select(*names)
+    again = left.where("_several_a").join(right.where("_several_b"), keys).select(*names).distinct()
+    return once.unionByName(again)
+
+
+def _keys_by_id(rows: DataFrame, id_column: str, several: str) -> DataFrame:
+    """The distinct rows, with a column ``several`` that tells whether their id has more than one."""
+    found = rows.repartition(qcol(id_column)).distinct()
+    return found.withColumn(several, F.count(F.lit(1)).over(Window.partitionBy(qcol(id_column))) > 1)
 
 
 def rows_with_partners(a: DataFrame, b: DataFrame, on: Sequence[str], real: Column) -> DataFrame:
