@@ -64,3 +64,10 @@ def test_linked_pairs_are_not_all_compared_again(spark):
         f"Row(ncid_a={x!r}, ncid_b={y!r})" for x, y in [("1", "7"), ("1", "8"), ("2", "7"), (None, "7")]
     )
     assert plan(pairs).startswith("Union")
+
+
+def test_similar_rows_are_not_sent_through_the_driver(spark):
+    rows = spark.createDataFrame([("1", [1, 2, 3]), ("2", [1, 2, 3])], "id string, pieces array<bigint>")
+    pairs = similar_rows(rows, None, "id", 0.85)
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("1", "2", 1.0)]
