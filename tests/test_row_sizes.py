@@ -71,3 +71,10 @@ def test_similar_rows_are_not_sent_through_the_driver(spark):
     pairs = similar_rows(rows, None, "id", 0.85)
     assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in pairs.collect()] == [("1", "2", 1.0)]
+
+
+def test_part_files_are_small_enough_to_share_out(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 10)
+    csv_files.write_csv(spark.range(25).coalesce(1), f"{scratch_dir}/parts")
+    back = csv_files.read_csv(spark, f"{scratch_dir}/parts")
+    assert len(back.inputFiles()) == 3 and back.count() == 25
