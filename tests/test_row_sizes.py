@@ -73,6 +73,15 @@ def test_similar_rows_are_not_sent_through_the_driver(spark):
     assert [tuple(r) for r in pairs.collect()] == [("1", "2", 1.0)]
 
 
+def test_a_single_file_is_sorted_by_digests_but_stores_codes(spark, scratch_dir):
+    codes = [("1", "S530"), ("2", "A500"), ("3", ""), ("0", "S530")]
+    df = spark.createDataFrame(codes, "id string, name string")
+    path = csv_files.write_single_csv(df, f"{scratch_dir}/one", ["name", "id"], codes=["name"])
+    lines = [r.line for r in csv_files.file_lines(spark, path).orderBy("line_no").collect()]
+    rows = sorted((hashlib.sha256(code.encode()).hexdigest(), i) for i, code in codes)
+    assert lines == ["id,name", *[f"{i},{digest}" for digest, i in rows]]
+
+
 def test_part_files_are_small_enough_to_share_out(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(csv_files, "FILE_ROWS", 10)
     csv_files.write_csv(spark.range(25).coalesce(1), f"{scratch_dir}/parts")
