@@ -73,6 +73,13 @@ def test_similar_rows_are_not_sent_through_the_driver(spark):
     assert [tuple(r) for r in pairs.collect()] == [("1", "2", 1.0)]
 
 
+def test_keyed_digests_are_made_after_the_sort(spark, folder, monkeypatch):
+    written = {}
+    monkeypatch.setattr(keyed, "publish", lambda df, name: written.setdefault(name, df))
+    keyed.encode_with_secret_key(spark, folder)
+    assert hashed_last(written["keyed-register"], "Sort")
+
+
 def test_a_single_file_is_sorted_by_digests_but_stores_codes(spark, scratch_dir):
     codes = [("1", "S530"), ("2", "A500"), ("3", ""), ("0", "S530")]
     df = spark.createDataFrame(codes, "id string, name string")

@@ -35,11 +35,13 @@ def encode_with_secret_key(spark: SparkSession, folder: str, key: str = "harbor-
     Owners who share the key can still be linked. The rows are written in the order of their encoded ids, which says
     nothing about what is a decoy. Which clear id each encoded one stands for is kept apart, for the owner alone.
     """
-    codes = coded_clean(register(spark, folder, "people_a"))
-    digests = [keyed_digest(F.concat(F.lit(f"{c}:"), c), key).alias(c) for c in ATTRIBUTES]
+    people = with_positions(coded_clean(register(spark, folder, "people_a")))
     own_id = keyed_digest(F.concat(F.lit("ncid:"), ID_COLUMN), key)
-    people = with_positions(codes.select(F.col(ID_COLUMN).alias("clear_id"), own_id.alias(ID_COLUMN), *digests))
-    publish(people.select("clear_id", ID_COLUMN).distinct(), "own-keyed-ids")
-    real = people.select(ID_COLUMN, *ATTRIBUTES)
-    mixed = real.unionByName(decoys_like(people, decoy_count(people.count(), noise))).checkpoint()
-    return publish(mixed.orderBy(ID_COLUMN), "keyed-register")
+    ids = people.select(F.col(ID_COLUMN).alias("clear_id")).distinct()
+    publish(ids.select("clear_id", keyed_digest(F.concat(F.lit("ncid:"), "clear_id"), key).alias(ID_COLUMN)), "own-keyed-ids")
+    real = people.select(own_id.alias(ID_COLUMN), *ATTRIBUTES)
+    mixed = real.unionByName(decoys_like(people, decoy_count(people.count(), noise)))
+    # Ids are sorted as bytes and attributes as codes: written out, both take many times the room.
+    ordered = mixed.withColumn(ID_COLUMN, F.unhex(ID_COLUMN)).orderBy(ID_COLUMN)
+    digests = [keyed_digest(F.concat(F.lit(f"{c}:"), c), key).alias(c) for c in ATTRIBUTES]
+    return publish(ordered.select(F.lower(F.hex(ID_COLUMN)).alias(ID_COLUMN), *digests), "keyed-register")
