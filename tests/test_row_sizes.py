@@ -73,6 +73,10 @@ def test_similar_rows_are_not_sent_through_the_driver(spark):
     assert [tuple(r) for r in pairs.collect()] == [("1", "2", 1.0)]
 
 
+def test_resolved_rows_are_hashed_after_the_join(spark, folder):
+    assert hashed_last(resolving.resolve_left_as_written(spark, folder), "Join")
+
+
 def test_keyed_digests_are_made_after_the_sort(spark, folder, monkeypatch):
     written = {}
     monkeypatch.setattr(keyed, "publish", lambda df, name: written.setdefault(name, df))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veilink.operators.decoys import remove_decoys as drop_marked
-from veilink.operators.encoding import clean_rows, encode_attributes
+from veilink.operators.encoding import clean_rows, encode_attributes, hash_codes
 from veilink.operators.linkage import resolve
-from veilink.plans.common import encoded_clean, is_real_id, lower_project, register
+from veilink.plans.common import coded_clean, is_real_id, lower_project, register
 from veilink.schema import ATTRIBUTES, DECOY_MARKER, ID_COLUMN, read_table
 from veilink.session import run_folder
 from veilink.sources.csv_files import CSV_WRITE_OPTIONS, read_csv, write_single_csv
@@ -45,9 +45,10 @@ def resolve_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_left_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """The original resolve: left join to every project link row, decoys removed, id dropped."""
-    encoded = encoded_clean(register(spark, folder, "people_a"))
+    coded = coded_clean(register(spark, folder, "people_a"))
     links = project_links(_links(spark, folder), PROJECT)
-    return resolve(encoded, links, ID_COLUMN, ID_COLUMN, how="left", keep_id=False, complete=True)
+    # Hashed after the join, which then moves short codes instead of digests.
+    return hash_codes(resolve(coded, links, ID_COLUMN, ID_COLUMN, how="left", keep_id=False, complete=True), ATTRIBUTES)
 
 
 def rows_per_project(rows: DataFrame, links: DataFrame) -> DataFrame:
