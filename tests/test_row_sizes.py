@@ -84,6 +84,12 @@ def test_keyed_digests_are_made_after_the_sort(spark, folder, monkeypatch):
     assert hashed_last(written["keyed-register"], "Sort")
 
 
+def test_people_of_owner_groups_are_compared_by_one_digest(spark, folder):
+    groups = inbox.overlap_by_owner_group(spark, folder)
+    assert "Aggregate [person" in plan(groups)
+    assert [(r.owners, r.people) for r in groups.collect()] == [(["A", "B"], 3)]
+
+
 def test_a_single_file_is_sorted_by_digests_but_stores_codes(spark, scratch_dir):
     codes = [("1", "S530"), ("2", "A500"), ("3", ""), ("0", "S530")]
     df = spark.createDataFrame(codes, "id string, name string")

@@ -251,12 +251,16 @@ def frequency_attack_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overlap_by_owner_group(spark: SparkSession, folder: str) -> DataFrame:
-    """For each group of owners, the people (combinations of six digests) that exactly these owners hold."""
+    """For each group of owners, the people (combinations of six digests) that exactly these owners hold.
+
+    A combination is known by the 32 bytes of its own digest, which move in place of its six digests.
+    """
     partners = partner_rows(_inbox(spark, folder)).select("owner_code", *ATTRIBUTES).dropna(subset=ATTRIBUTES)
     held = partners
     for owner, table in (("A", "people_a"), ("B", "people_b")):
         own = encoded_clean(register(spark, folder, table)).select(F.lit(owner).alias("owner_code"), *ATTRIBUTES)
         held = held.unionByName(own)
     # One name per owner and person, so a set is never larger than the number of owners.
-    people = held.groupBy(*ATTRIBUTES).agg(F.array_sort(F.collect_set("owner_code")).alias("owners"))
+    person = F.unhex(F.sha2(F.to_json(F.array(*ATTRIBUTES)), 256)).alias("person")
+    people = held.select("owner_code", person).groupBy("person").agg(F.array_sort(F.collect_set("owner_code")).alias("owners"))
     return people.groupBy("owners").agg(F.count(F.lit(1)).alias("people"))
