@@ -73,6 +73,11 @@ def test_similar_rows_are_not_sent_through_the_driver(spark):
     assert [tuple(r) for r in pairs.collect()] == [("1", "2", 1.0)]
 
 
+def test_registers_are_hashed_after_the_sort(spark, folder):
+    people = spark.read.parquet(f"{folder}/people_a.parquet")
+    assert hashed_last(encode(people, "ncid", ATTRIBUTES, noise=10), "Sort")
+
+
 def test_resolved_rows_are_hashed_after_the_join(spark, folder):
     assert hashed_last(resolving.resolve_left_as_written(spark, folder), "Join")
 
