@@ -124,3 +124,16 @@ def test_merged_register_keeps_the_newest_known_value(spark, scratch_dir):
     merged = uploads.merge_uploaded_registers(spark, scratch_dir)
     got = merged.select("ncid", "last_name", "first_name", "street_name", "birth_age", "files").collect()
     assert sorted(map(tuple, got)) == [(" A1", "Padded", "Eve", None, None, 1), ("A1", "Smythe", "Bob", None, "40", 2)]
+
+
+def test_rows_of_a_single_file_are_made_by_several_tasks(spark):
+    requests, _ = _inputs(spark)
+    # Made-up people of one small file.
+    people = [FILE_LINES[0], *[f"{i},A{i},Smith,Bob,40,Oslo" for i in range(40)]]
+    lines = spark.createDataFrame(
+        [(i, "f.csv", i + 1, text, WHEN) for i, text in enumerate(people)],
+        "line_id bigint, file_name string, line_no int, line string, uploaded_at timestamp",
+    )
+    real = encode_requests(requests, lines).where(F.col("id") != DECOY_MARKER)
+    assert real.count() == 120
+    assert len(real.groupBy(F.spark_partition_id()).count().collect()) > 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilink.functions.digest import digest
@@ -17,6 +17,10 @@ from veilink.sources.results import publish
 
 # Rows of decoys generated per task when a request's budget is expanded.
 DECOY_CHUNK = 1 << 16
+# Encoded rows that one task sorts and writes.
+TABLE_ROWS = 200_000
+# Parts of a file that are encoded apart.
+FILE_DEALS = 8
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,42 +125,43 @@ def request_decoy_budgets(spark: SparkSession, folder: str) -> DataFrame:
     return accepted_budgets(read_table(spark, folder, "encode_requests"), _lines(spark, folder))
 
 
-def digests_of(cells: Column) -> Column:
-    """The digest of every cell of an array; a null cell stays null."""
-    return F.transform(F.transform(F.transform(cells, fold_accents), code_of_folded), digest)
+def code_accepted(accepted: DataFrame, lines: DataFrame, seed: str | None = None) -> DataFrame:
+    """Rows of accepted requests before hashing: the clean rows of their files plus their decoys.
 
-
-def encode_accepted(accepted: DataFrame, lines: DataFrame, seed: str | None = None) -> DataFrame:
-    """Encoded rows of accepted requests: the clean rows of their files plus their decoys.
-
-    ``id`` is the request's matching field in clear; ``digests`` holds one
-    digest for each name in ``attributes``, which are all other columns that the request chose. Decoy
-    rows have no ``line_no`` and carry the marker and hashed random codes, drawn per request from ``seed``
+    ``id`` is the request's matching field in clear; ``codes`` holds one
+    phonetic code for each name in ``attributes``, which are all other columns that the request chose. Decoy
+    rows have no ``line_no`` and carry the marker and random codes, drawn per request from ``seed``
     (a fresh one unless given).
 
-    Every line of a requested file is parsed and encoded once, however many
+    Every line of a requested file is parsed and coded once, however many
     requests name the file. Budgets are expanded in two steps (chunks, then
-    rows), so a request with a huge budget is spread over many tasks.
+    rows), so a request with a huge budget is spread over many tasks. Lines and
+    chunks are few bytes that become many rows, so both are dealt to a fixed
+    number of tasks: by their size they would end up in one.
     """
     checkpoint_root(lines.sparkSession)
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     accepted = accepted.checkpoint()
     wanted = up.named_cells(lines).join(accepted.select("file_name").distinct(), "file_name", "left_semi")
-    encoded = wanted.withColumn("all_digests", digests_of(F.col("cells"))).checkpoint()
+    codes = F.transform(F.transform("cells", fold_accents), code_of_folded)
+    coded = wanted.withColumns({"all_codes": codes, "deal": F.col("line_no") % FILE_DEALS})
+    coded = coded.repartition(tasks, "file_name", "deal").checkpoint()
     request = ["request_id", "project", "file_name"]
-    real = accepted.join(encoded, "file_name").select(
+    dealt = accepted.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(FILE_DEALS - 1))))
+    real = dealt.repartition(tasks, "file_name", "deal").join(coded, ["file_name", "deal"]).select(
         *request,
         "line_no",
         F.element_at("cells", F.col("id_at")).alias("id"),
         "attributes",
-        F.transform("at", lambda p: F.element_at("all_digests", p)).alias("digests"),
+        F.transform("at", lambda p: F.element_at("all_codes", p)).alias("codes"),
     )
-    real = real.where(F.col("id").isNotNull() & ~F.exists("digests", lambda d: d.isNull()))
-    budgets = decoy_budgets(accepted, encoded).where(F.col("budget") > 0).join(accepted, "request_id")
+    real = real.where(F.col("id").isNotNull() & ~F.exists("codes", lambda c: c.isNull()))
+    budgets = decoy_budgets(accepted, coded).where(F.col("budget") > 0).join(accepted, "request_id")
     last_chunk = int_div(F.col("budget") - 1, F.lit(DECOY_CHUNK))
     chunks = budgets.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
     start = F.col("chunk") * DECOY_CHUNK
     stop = F.least(F.col("budget"), start + DECOY_CHUNK) - 1
-    rows = chunks.repartition("request_id", "chunk").withColumn("row", F.explode(F.sequence(start, stop)))
+    rows = chunks.repartition(tasks, "request_id", "chunk").withColumn("row", F.explode(F.sequence(start, stop)))
     own_seed = F.concat_ws("|", F.lit(seed or new_seed()), F.col("request_id").cast("string"))
     draws = F.transform("attributes", lambda name: decoy_draw(own_seed, name, F.col("row")))
     decoys = rows.select(
@@ -164,28 +169,38 @@ def encode_accepted(accepted: DataFrame, lines: DataFrame, seed: str | None = No
         F.lit(None).cast("int").alias("line_no"),
         F.lit(DECOY_MARKER).alias("id"),
         "attributes",
-        F.transform(draws, lambda h: digest(code_of_draw(h))).alias("digests"),
+        F.transform(draws, code_of_draw).alias("codes"),
     )
     return real.unionByName(decoys)
 
 
+def _hashed(coded: DataFrame) -> DataFrame:
+    """The rows with ``digests`` in place of ``codes``."""
+    return coded.select(*[F.transform("codes", digest).alias("digests") if c == "codes" else F.col(c) for c in coded.columns])
+
+
 def encode_requests(requests: DataFrame, lines: DataFrame, seed: str | None = None) -> DataFrame:
     """Encoded rows of every request that passes the checks."""
-    return encode_accepted(accepted_requests(requests, lines), lines, seed)
+    return _hashed(code_accepted(accepted_requests(requests, lines), lines, seed))
 
 
-def publish_encoded(encoded: DataFrame, name: str) -> DataFrame:
-    """Write one encoded table per project and file, replacing the last ones.
+def publish_encoded(coded: DataFrame, name: str) -> DataFrame:
+    """Hash coded rows and write one encoded table per project and file, replacing the last ones.
 
-    Rows are sorted on their digests, so decoys and real rows are interleaved and file order reveals nothing.
+    Rows are sorted on their digests, so decoys and real rows are interleaved and file order reveals nothing. They are
+    made once and dealt out by their first digest while they are short; the rest is hashed where it is written.
     """
-    return publish(encoded.orderBy("project", "file_name", "digests", "id"), name, by=["project", "file_name"])
+    coded = coded.checkpoint()
+    first = F.unhex(digest(F.get("codes", F.lit(0))))
+    dealt = coded.repartitionByRange(coded.count() // TABLE_ROWS + 1, "project", "file_name", first)
+    ordered = _hashed(dealt).sortWithinPartitions("project", "file_name", "digests", "id")
+    return publish(ordered, name, by=["project", "file_name"])
 
 
 def run_encode_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every accepted request's file with all columns it chose; one table per project and file."""
-    encoded = encode_requests(read_table(spark, folder, "encode_requests"), _lines(spark, folder))
-    return publish_encoded(encoded, "encoded-requests")
+    requests, lines = read_table(spark, folder, "encode_requests"), _lines(spark, folder)
+    return publish_encoded(code_accepted(accepted_requests(requests, lines), lines), "encoded-requests")
 
 
 def release_requested_site_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +215,7 @@ def release_requested_site_files(spark: SparkSession, folder: str) -> DataFrame:
     accepted = accepted_requests(requests, lines)
     newest = F.max_by(F.struct(*accepted.columns), F.struct("requested_at", "request_id"))
     standing = accepted.groupBy("project", "file_name").agg(newest.alias("r")).select("r.*")
-    encoded = publish_encoded(encode_accepted(standing, lines), "encoded-site-files")
+    encoded = publish_encoded(code_accepted(standing, lines), "encoded-site-files")
     links = read_table(spark, folder, "link_results").where(is_real_id(F.col(ID_COLUMN)))
     linked = links.select(lower_project(F.col("project_name")).alias("project"), F.col(ID_COLUMN).alias("id")).distinct()
     released = remove_decoys(encoded, "id").join(linked, ["project", "id"], "left_semi")
