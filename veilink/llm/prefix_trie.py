@@ -1,15 +1,15 @@
 """Prefix tree of conversations, kept as a z-fast trie.
 
 A node of the full tree is a distinct beginning of a conversation. Most have one child and no conversation of their own,
-so the trie keeps only compacted nodes, each a stretch of turns between two branching points, hashed under one *handle*:
-the beginning whose length is divisible by the highest power of two within the stretch. To find where a conversation
-leaves the trie takes one look-up for each bit of its length (a fat binary search), not one for each turn.
+so the trie keeps only *edges*, each the turns that one conversation adds to those before it. To find where another one
+leaves an edge takes one look-up for each bit of its length (a fat binary search), not one for each turn: each looks at
+the *handle* of the stretch that is left, the beginning whose length the highest power of two within it divides.
 
-Conversations are inserted in batches. All that wait are located at once; of those that leave the trie at the same
-place with the same next turn one is inserted, and the others wait for the next batch. It is picked by its hash, so the
-number of batches grows with the logarithm of the conversations. Each inserted conversation is one edge that hangs
-on an earlier one. In the end the edges are expanded from the last batch to the first, which gives every node its
-counts from the nodes below it.
+Conversations are inserted in batches. Of those that leave the trie at the same place with the same next turn one is
+inserted. The others share at least that turn with it and nothing with any other edge, so its edge is all that they are
+searched on before the next batch. The one is picked by its hash, so the number of batches grows with the logarithm of
+the conversations, and each edge hangs on one of the batch before. In the end the edges are expanded from the last batch
+to the first, which gives every node its counts from the nodes below it.
 
 The tables hold digests of turns, never their texts, and equal conversations are one row.
 """
@@ -28,8 +28,6 @@ from veilink.session import checkpoint_root
 
 KEY_BYTES = 16
 ROOT = b"\0" * KEY_BYTES
-# Keys in a trie that every task gets as a whole (about 100 MB); a larger one is joined by shuffling.
-BROADCAST_KEYS = 1_000_000
 # Ids of one piece of a long list.
 PIECE_IDS = 10_000
 NODE_FIELDS = ["key", "depth", "conv_id", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved"]
@@ -67,79 +65,37 @@ def _together(tables: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables).coalesce(partitions)
 
 
-def _compacted(edges: DataFrame) -> DataFrame:
-    """Compacted nodes of the trie: each edge, cut where others hang on it."""
-    cuts = edges.groupBy(F.col("host").alias("edge")).agg(F.collect_set("low").alias("cuts"))
-    ends = F.array_sort(F.array_union(F.array("low", "high"), F.coalesce("cuts", F.array().cast("array<int>"))))
-    bounds = edges.join(cuts, "edge", "left").withColumn("ends", ends)
-    pieces = F.transform(F.slice("ends", F.lit(2), F.size("ends") - 1), lambda end, i: F.struct(F.get("ends", i).alias("above"), end.alias("end")))
-    nodes = bounds.select("edge", "batch", "keys", F.inline(pieces))
-    return nodes.select(
-        F.get("keys", handle_depth(F.col("above"), F.col("end")) - 1).alias("handle"),
-        F.get("keys", F.col("above")).alias("first"),
-        F.struct("edge", "batch", "above", "end", F.slice("keys", F.col("above") + 1, F.col("end") - F.col("above")).alias("part")).alias("node"),
-    )
+def turns_shared(keys: str, edge: str, at: str) -> Column:
+    """How many turns two conversations share, given the keys of their beginnings and that they share the first ``at``."""
 
+    def halved(left: Column, _: Column) -> Column:
+        above, end = left["above"], left["end"]
+        handle = handle_depth(above, end)
+        same = F.get(keys, handle - 1) == F.get(edge, handle - 1)
+        narrower = F.when(same, F.struct(handle.alias("above"), end.alias("end"))).otherwise(F.struct(above.alias("above"), (handle - 1).alias("end")))
+        return F.when(above < end, narrower).otherwise(left)
 
-def _or_own(key: Column) -> Column:
-    """A join key that is never null; where there is nothing to look up it is unique to the row and matches nothing."""
-    return F.coalesce(key, F.concat("end", F.lit("-").cast("binary")))
-
-
-def _locate(waiting: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
-    """Where each waiting sequence leaves the trie: ``host`` (an edge), its ``host_batch`` and ``at`` (turns they share)."""
-    handles = nodes.select(F.col("handle").alias("_probe"), F.col("node").alias("_hit"))
-    children = nodes.select(F.col("first").alias("_probe"), F.col("node").alias("_child"))
-    if nodes.agg(F.sum(F.size("node.part") + 3)).first()[0] <= BROADCAST_KEYS:
-        handles, children = F.broadcast(handles), F.broadcast(children)
-    found = waiting.withColumn("_above", F.col("at")).withColumn("_end", F.size("keys")).withColumn("_exit", F.lit(None).cast(nodes.schema["node"].dataType))
-    for _ in range(longest.bit_length()):
-        probe = F.when(F.col("_above") < F.col("_end"), handle_depth(F.col("_above"), F.col("_end")))
-        found = found.withColumn("_depth", probe).withColumn("_probe", _or_own(F.get("keys", probe - 1)))
-        hit = F.col("_hit").isNotNull()
-        found = found.join(handles, "_probe", "left").select(
-            *waiting.columns,
-            F.when(hit, F.col("_hit.end")).otherwise(F.col("_above")).alias("_above"),
-            F.when(hit | F.col("_depth").isNull(), F.col("_end")).otherwise(F.col("_depth") - 1).alias("_end"),
-            F.coalesce("_hit", "_exit").alias("_exit"),
-        )
-    # The last node found is left inside it, or at its end for one of its children.
-    shared = F.col("_exit.above") + F.size(F.array_intersect("keys", "_exit.part"))
-    found = found.withColumn("at", F.coalesce(shared, "at")).withColumns(
-        {"host": F.coalesce("_exit.edge", "host"), "host_batch": F.coalesce("_exit.batch", "host_batch")}
-    )
-    at_end = F.col("_exit").isNull() | (F.col("at") == F.col("_exit.end"))
-    found = found.withColumn("_probe", _or_own(F.when(at_end, F.get("keys", F.col("at"))))).join(children, "_probe", "left")
-    further = F.col("_child.above") + F.size(F.array_intersect("keys", "_child.part"))
-    return found.withColumns(
-        {
-            "at": F.coalesce(further, "at").cast("int"),
-            "host": F.coalesce("_child.edge", "host"),
-            "host_batch": F.coalesce("_child.batch", "host_batch"),
-        }
-    ).select(waiting.columns)
+    end = F.least(F.size(keys), F.size(edge))
+    left = F.struct(F.col(at).alias("above"), end.alias("end"))
+    return F.aggregate(F.sequence(F.lit(1), F.length(F.bin(end))), left, halved, lambda found: found["above"])
 
 
 def _insert_all(sequences: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Insert ``sequences`` in batches; returns the edges of each batch and the sequences that end on earlier edges."""
-    waiting = sequences.select("*", F.lit(ROOT).alias("host"), F.lit(0).alias("host_batch"), F.lit(0).alias("at"))
+    """Insert ``sequences`` in batches; returns the edges of each batch and the sequences that end on the batch before."""
+    waiting = sequences.select("*", F.lit(ROOT).alias("host"), F.lit(0).alias("at"))
     batches, inner = [], []
     while True:
         inner.append(waiting.where(F.col("at") == F.size("keys")))
-        waiting = waiting.where(F.col("at") < F.size("keys"))
-        chosen = waiting.groupBy(F.get("keys", F.col("at"))).agg(F.min_by("end", F.xxhash64("end")).alias("end"))
-        marked = waiting.join(chosen.select("end", F.lit(True).alias("_chosen")), "end", "left").checkpoint()
-        edges = marked.where("_chosen").select(
-            F.col("end").alias("edge"), F.lit(len(batches) + 1).alias("batch"), "host", "host_batch", F.col("at").alias("low"),
-            F.size("keys").alias("high"), "keys", "sizes", "n", "conv_id",
-        )
-        batches.append(edges)
-        waiting = marked.where(F.col("_chosen").isNull()).drop("_chosen")
-        longest = waiting.agg(F.max(F.size("keys"))).first()[0]
-        if longest is None:
+        leaving = waiting.where(F.col("at") < F.size("keys")).withColumn("next", F.get("keys", F.col("at")))
+        # The next key alone tells the place as well. Grouping by more leaves the join free to split the rows of a common turn.
+        chosen = leaving.groupBy("host", "at", "next").agg(F.min_by(F.struct("end", "keys"), F.xxhash64("end")).alias("edge"))
+        placed = leaving.join(chosen.select("next", F.col("edge.end").alias("edge"), F.col("edge.keys").alias("edge_keys")), "next")
+        placed = placed.select(*waiting.columns, "edge", turns_shared("keys", "edge_keys", "at").alias("shared")).checkpoint()
+        itself = F.col("end") == F.col("edge")
+        batches.append(placed.where(itself).select("edge", "host", F.col("at").alias("low"), F.size("keys").alias("high"), "keys", "sizes", "n", "conv_id"))
+        waiting = placed.where(~itself).select(*sequences.columns, F.col("edge").alias("host"), F.col("shared").alias("at"))
+        if waiting.isEmpty():
             return batches, inner
-        nodes = _compacted(_together(batches)).checkpoint()
-        waiting = _locate(waiting, nodes, longest).checkpoint()
 
 
 def _edge_nodes(low: int, keys: list[bytes], sizes: list[int], events: list[dict]) -> list[dict]:
@@ -176,11 +132,11 @@ def expand_edge(low: str, keys: str, sizes: str, events: str) -> Column:
     return nodes(low, keys, sizes, events)
 
 
-def _events(df: DataFrame, edge: str, batch: str, depth: str, children: int) -> DataFrame:
+def _events(df: DataFrame, edge: str, depth: str, children: int) -> DataFrame:
     """What ends (``children`` is 0) or hangs (1) at a depth of an edge."""
     leaves, saved = ("n_leaves", "saved") if children else (F.lit(0), F.lit(0))
     return df.select(
-        F.col(edge).alias("edge"), F.col(batch).alias("batch"), F.col(depth).alias("depth"), F.col("n").cast("long").alias("n"), "conv_id",
+        F.col(edge).alias("edge"), F.col(depth).alias("depth"), F.col("n").cast("long").alias("n"), "conv_id",
         F.lit(children).cast("long").alias("children"),
         *[(F.col(c) if isinstance(c, str) else c).cast("long").alias(name) for c, name in ((leaves, "leaves"), (saved, "saved"))],
     )
@@ -204,27 +160,27 @@ def conversation_trie(conversations: DataFrame) -> DataFrame:
     )
     sequences = sequences.checkpoint()
     batches, inner = _insert_all(sequences)
-    own = [_events(edges, "edge", "batch", "high", 0) for edges in batches]
-    events = own + [_events(ended, "host", "host_batch", "at", 0) for ended in inner]
     root = sequences.agg(F.count(F.lit(1)).alias("n")).where("n > 0").select(
-        F.lit(ROOT).alias("edge"), F.lit(ROOT).alias("host"), F.lit(-1).alias("host_batch"), F.lit(-1).alias("low"),
+        F.lit(ROOT).alias("edge"), F.lit(ROOT).alias("host"), F.lit(-1).alias("low"),
         F.array().cast("array<binary>").alias("keys"), F.array().cast("array<bigint>").alias("sizes"),
     )
-    levels = []
-    for batch, edges in reversed(list(enumerate([root, *batches]))):
-        waiting = _together(events).groupBy("batch", "edge", "depth").agg(
+    levels, hanging = [], []
+    for batch in range(len(batches), -1, -1):
+        edges = batches[batch - 1] if batch else root
+        events = list(hanging)
+        if batch:
+            events.append(_events(edges, "edge", "high", 0))
+        if batch < len(inner):
+            events.append(_events(inner[batch], "host", "at", 0))
+        gathered = _together(events).groupBy("edge", "depth").agg(
             *[F.sum(c).alias(c) for c in ("n", "leaves", "saved", "children")], F.min("conv_id").alias("conv_id")
-        ).checkpoint()
-        gathered = waiting.where(F.col("batch") == batch).groupBy("edge").agg(
-            F.collect_list(F.struct("depth", "n", "conv_id", "leaves", "saved", "children")).alias("events")
-        )
+        ).groupBy("edge").agg(F.collect_list(F.struct("depth", "n", "conv_id", "leaves", "saved", "children")).alias("events"))
         expanded = edges.join(gathered, "edge").select(
-            "edge", "host", "host_batch", "low", expand_edge("low", "keys", "sizes", "events").alias("nodes")
+            "edge", "host", "low", expand_edge("low", "keys", "sizes", "events").alias("nodes")
         ).checkpoint()
         levels.append(expanded)
-        top = expanded.select("host", "host_batch", "low", F.element_at("nodes", -1).alias("top"))
-        top = top.select("host", "host_batch", "low", F.col("top.n_convs").alias("n"), "top.*")
-        events = [waiting.where(F.col("batch") < batch), _events(top, "host", "host_batch", "low", 1)]
+        top = expanded.select("host", "low", F.element_at("nodes", -1).alias("top"))
+        hanging = [_events(top.select("host", "low", F.col("top.n_convs").alias("n"), "top.*"), "host", "low", 1)]
     return _with_parents(_together(levels))
 
 
